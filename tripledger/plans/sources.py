@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger import config
 from tripledger.operators import normalize as norm
+from tripledger.operators import stats
 from tripledger.sources import tables, trip_files, zone_lookup
 
 RAW_TABLES = (tables.TRIP_RECORDS, tables.TRIP_RECORDS_TEXT)
@@ -88,3 +89,101 @@ def normalize_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated zone lookup."""
     return zones(spark, data_dir)
+
+
+def accepted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return norm.accepted(normalize_trips(spark, data_dir))
+
+
+def inspect_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw file: total, accepted and rejected rows, and rows per rejection reason."""
+    normalized = normalize_trips(spark, data_dir)
+    per_reason = normalized.filter(F.col("reason_code").isNotNull()).groupBy("source_sha256", "reason_code").agg(
+        F.count(F.lit(1)).alias("n"))
+    reasons = per_reason.groupBy("source_sha256").agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("reason_code", "n")))).alias("reason_counts"))
+    totals = normalized.groupBy("source_sha256").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("reason_code").isNull()).alias("accepted_rows"),
+        F.count_if(F.col("reason_code").isNotNull()).alias("rejected_rows"))
+    empty = F.create_map().cast("map<string,bigint>")
+    return totals.join(reasons, "source_sha256", "left").select(
+        "source_sha256", "total_rows", "accepted_rows", "rejected_rows",
+        F.coalesce(F.col("reason_counts"), empty).alias("reason_counts"))
+
+
+def source_hourly_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly zone statistics per raw file, straight from its accepted rows."""
+    return stats.hourly_zone_stats(accepted_trips(spark, data_dir), group="source_sha256")
+
+
+def _with_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    boroughs = F.broadcast(zones(spark, data_dir).select(F.col("zone_id").alias("pickup_zone_id"), "borough"))
+    return accepted_trips(spark, data_dir).join(boroughs, "pickup_zone_id", "left")
+
+
+def borough_daily_totals(spark: SparkSession, data_dir: str, time_zone: str = config.SOURCE_TIME_ZONE) -> DataFrame:
+    """Accepted trips per pickup borough and local calendar day of pickup."""
+    trips = _with_borough(spark, data_dir)
+    wall = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), F.timestamp_add(
+        "MICROSECOND", F.unix_micros("pickup_at"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")))
+    return trips.groupBy("borough", F.to_date(wall).alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.sum("distance_milli_miles").alias("total_distance_milli_miles"),
+        F.coalesce(F.sum("fare_cents"), F.lit(0).cast("bigint")).alias("total_fare_cents"),
+        F.count("fare_cents").alias("fare_observed_count"),
+        F.count_distinct("pickup_zone_id").alias("zone_count"))
+
+
+def _duration_micros() -> Column:
+    return F.unix_micros("dropoff_at") - F.unix_micros("pickup_at")
+
+
+def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact duration percentiles per pickup borough, in milliseconds to two places."""
+    trips = _with_borough(spark, data_dir).select("borough", _duration_micros().alias("micros"))
+    return exact_percentiles(trips, "borough", "micros", (0.50, 0.95, 0.99), scale=1000.0)
+
+
+def exact_percentiles(rows: DataFrame, group: str, value: str, quantiles: tuple[float, ...],
+                      scale: float) -> DataFrame:
+    """Per group: n, the value at index min(floor(n*p), n-1) of the ascending values, min, max, mean.
+
+    Values are integers. Rows are first counted per distinct value (combined map-side), then
+    each group's distinct values are ranked by a running sum, so a group's work grows with its
+    distinct values rather than its rows. Results are divided by ``scale`` and rounded half
+    away from zero to two places.
+    """
+    from pyspark.sql import Window
+
+    counted = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    window = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_upto", F.sum("_n").over(window)).withColumn(
+        "_before", F.col("_upto") - F.col("_n"))
+    summary = rows.groupBy(group).agg(
+        F.count(F.lit(1)).alias("samples"), F.min(value).alias("_min"), F.max(value).alias("_max"),
+        F.sum(F.col(value).cast("decimal(38,0)")).alias("_sum"))
+    names = [f"p{int(round(q * 100))}" for q in quantiles]
+    located = ranked.join(summary.select(group, "samples"), group)
+    chosen = located.groupBy(group).agg(*[
+        F.max(F.when((F.col("_before") <= target) & (target < F.col("_upto")), F.col(value))).alias(name)
+        for name, target in ((n, F.least(F.floor(F.col("samples") * F.lit(q)), F.col("samples") - 1))
+                             for n, q in zip(names, quantiles))])
+    result = summary.join(chosen, group, "left")
+
+    def fixed(column):
+        return F.round(F.col(column).cast("decimal(38,6)") / F.lit(scale), 2).cast("double")
+
+    return result.select(
+        group, "samples", *[fixed(name).alias(f"{name}_ms") for name in names],
+        fixed("_min").alias("min_ms"), fixed("_max").alias("max_ms"),
+        F.round(F.col("_sum") / F.col("samples") / F.lit(scale), 2).cast("double").alias("avg_ms"))
+
+
+def approx_duration_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 20000) -> DataFrame:
+    """Approximate p50, p90 and p99 trip durations in seconds per pickup zone."""
+    trips = accepted_trips(spark, data_dir).withColumn("seconds", _duration_micros() / F.lit(1_000_000.0))
+    estimate = F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy)
+    return trips.groupBy("pickup_zone_id").agg(F.count(F.lit(1)).alias("trips"), estimate.alias("_p")).select(
+        "pickup_zone_id", "trips", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"),
+        F.col("_p")[2].alias("p99"))
