@@ -95,3 +95,14 @@ def process_alerts_batch(store: TableStore, records: DataFrame, alert_rules: Dat
 
 def alerts_table(store: TableStore, table: str) -> DataFrame:
     return store.read(table, ALERT_TABLES[table])
+
+
+def write_merged_stats(store: TableStore, stored: DataFrame, new_trips: DataFrame, table: str,
+                       batch: str) -> DataFrame:
+    """Write stored hourly totals plus the new trips as a new table version and return it.
+
+    The stored totals are only read; a failure, such as a sum beyond 64 bits, leaves them
+    as they were.
+    """
+    store.write(table, stats.merge_hourly_stats(stored, new_trips), batch)
+    return store.read_batch(table, batch)

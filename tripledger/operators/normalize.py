@@ -98,12 +98,12 @@ def validate_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 def normalize_trips(rows: DataFrame, zones: DataFrame, time_zone: str = config.SOURCE_TIME_ZONE,
                     policy_version: str = config.VALIDATION_POLICY_VERSION,
-                    prefix: str = config.EVENT_ID_PREFIX) -> DataFrame:
+                    prefix: str = config.EVENT_ID_PREFIX, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every raw row as a canonical trip or as a rejection with the first failing check.
 
     Order: pickup time, dropoff time, dropoff before pickup (in UTC), pickup zone, dropoff
     zone, distance, fare. Accepted rows have null reason and detail; rejected rows have the
-    six trip fields null.
+    six trip fields null. Columns named in ``keep`` (such as the source path) pass through.
     """
     staged = with_amount_checks(with_time_checks(assign_event_ids(rows, prefix), time_zone))
     staged = _with_zone_checks(staged, zones)
@@ -132,6 +132,7 @@ def normalize_trips(rows: DataFrame, zones: DataFrame, time_zone: str = config.S
         F.when(ok, F.col("distance.value")).alias("distance_milli_miles"),
         F.when(ok, F.col("fare.value")).alias("fare_cents"),
         F.lit(policy_version).alias("validation_policy_version"),
+        *keep,
     )
 
 

@@ -78,10 +78,10 @@ def _fold(run: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
 def apply_run_transitions(runs: DataFrame, requests: DataFrame, datasets: DataFrame, counters: DataFrame) -> DataFrame:
     """One verdict row per request (plus the run's fields after it), in request order per run.
 
-    ``counters`` is run_counters over the ledger (run_id, input_count, ...).
+    ``counters`` holds the ledger's outcome counts per run (run_id, input_count, ...).
     """
     known = datasets.select(F.col("id").alias("dataset_id")).distinct().withColumn("dataset_exists", F.lit(True))
-    enriched = (requests.join(F.broadcast(known) if False else known, "dataset_id", "left")
+    enriched = (requests.join(known, "dataset_id", "left")
                 .join(counters.select("run_id", F.col("input_count").alias("outcomes")), "run_id", "left")
                 .select("request_id", "run_id", "dataset_id", "action", "expected_count", "requested_at",
                         F.coalesce("dataset_exists", F.lit(False)).alias("dataset_exists"),

@@ -49,13 +49,18 @@ def sum_stats(deltas: DataFrame, keys: list[str]) -> DataFrame:
     return deltas.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in _MEASURES])
 
 
-def run_counters(runs: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Live outcome counts of every run in ``runs``; zeros for a run without outcomes."""
-    counts = ledger.groupBy("run_id").agg(
+def outcome_counts(ledger: DataFrame) -> DataFrame:
+    """Outcomes per run of the ledger: input, accepted, duplicate and rejected counts."""
+    return ledger.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("input_count"),
         F.count_if(F.col("outcome") == config.ACCEPTED).alias("accepted_count"),
         F.count_if(F.col("outcome") == config.DUPLICATE).alias("duplicate_count"),
         F.count_if(F.col("outcome") == config.REJECTED).alias("rejected_count"))
+
+
+def run_counters(runs: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Live outcome counts of every run in ``runs``; zeros for a run without outcomes."""
+    counts = outcome_counts(ledger)
     measures = ["input_count", "accepted_count", "duplicate_count", "rejected_count"]
     joined = runs.select(F.col("id").alias("run_id"), "dataset_id", "state").join(counts, "run_id", "left")
     return joined.select("run_id", "dataset_id", "state",

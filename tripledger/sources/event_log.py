@@ -32,3 +32,38 @@ def unconsumed(records: DataFrame, offsets: DataFrame, group: str = config.ANALY
     return (records.filter(F.col("topic") == topic).join(committed, "partition", "left")
             .filter(F.col("_committed").isNull() | (F.col("offset") >= F.col("_committed")))
             .select(*[f.name for f in schemas.LOG_RECORD.fields]))
+
+
+# Partitions of the trip topic when a job publishes to it.
+DEFAULT_LOG_PARTITIONS = 6
+LOG_APPEND_TIME = 1
+
+
+def _end_offset(spark: SparkSession, path: str) -> int:
+    """One past the highest offset already in the log folder, or 0 for a new log."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return 0
+    top = read_log(spark, path).agg(F.max("offset")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
+def append_records(spark: SparkSession, keyed: DataFrame, path: str, topic: str = config.TRIP_TOPIC,
+                   partitions: int = DEFAULT_LOG_PARTITIONS) -> None:
+    """Append (key, value) rows to the log folder at ``path``, as a producer would.
+
+    The partition is a hash of the key, so one key always lands in one partition. Offsets
+    start after the log's current end and rise in write order; they are unique in the topic
+    and may have gaps, as a log's offsets may. A repeated append is a redelivery, which the
+    consumers absorb.
+    """
+    base = _end_offset(spark, path)
+    records = keyed.select(
+        F.lit(topic).alias("topic"),
+        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
+        (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
+        "key", "value", F.current_timestamp().alias("timestamp"),
+        F.lit(LOG_APPEND_TIME).cast("int").alias("timestampType"))
+    records.write.mode("append").parquet(path)

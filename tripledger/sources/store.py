@@ -24,6 +24,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Schemas of the tables written through this store: a batch without rows leaves no
+        # data file to infer a schema from.
+        self._schemas: dict[str, T.StructType] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -36,17 +39,29 @@ class TableStore:
 
     def write(self, table: str, rows: DataFrame, batch: str) -> None:
         """Replace this batch's partition of ``table`` with ``rows``."""
+        self._schemas[table] = rows.schema
         (rows.withColumn(BATCH, F.lit(batch)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.path(table)))
 
+    def _scan(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        schema = schema or self._schemas.get(table)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())]))
+        return reader.parquet(self.path(table))
+
     def read(self, table: str, schema: T.StructType, exclude_batch: str | None = None) -> DataFrame:
         """All rows of ``table`` (without the batch column), or of every batch but one."""
         if not self.exists(table):
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(self.path(table))
+        rows = self._scan(table, schema)
         if exclude_batch is not None:
             rows = rows.filter(F.col(BATCH) != exclude_batch)
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
+    def read_all(self, table: str) -> DataFrame:
+        """Every column of ``table`` over all batches, without the batch column."""
+        return self._scan(table).drop(BATCH)
+
     def read_batch(self, table: str, batch: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table)).filter(F.col(BATCH) == batch).drop(BATCH)
+        return self._scan(table).filter(F.col(BATCH) == batch).drop(BATCH)

@@ -22,3 +22,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream accepts: a folder as is, a single file as a glob in its folder."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return f"{parent}/{{{name}}}"
+    return path

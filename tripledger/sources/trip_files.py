@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripledger import config
 
@@ -64,3 +65,8 @@ def with_source_hash(spark: SparkSession, rows: DataFrame, paths: str | Sequence
     if n_files <= MAX_BROADCAST_FILES:
         hashes = F.broadcast(hashes)
     return rows.join(hashes, "source_path", "inner")
+
+
+def scan_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The physical schema of a trip file, for reading files like it as a stream."""
+    return spark.read.parquet(path).schema
