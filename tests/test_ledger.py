@@ -83,6 +83,11 @@ def brute_force(rows):
     return roles, outcomes
 
 
+def decide(spark, rows, runs, datasets, prior=None):
+    gated = ledger.gate(spark.createDataFrame(rows, schemas.LOG_RECORD), runs, datasets).cache()
+    return ledger.decide(gated, prior)
+
+
 def catalogs(spark):
     runs = spark.createDataFrame(RUNS, "id string, dataset_id string, state string")
     datasets = spark.createDataFrame(DATASETS, "id string, source_sha256 string")
@@ -94,7 +99,7 @@ def test_roles_and_outcomes_match_brute_force(spark):
     for seed in range(2):
         rows = make_log(seed)
         roles, outcomes = brute_force(rows)
-        decided = ledger.decide(spark.createDataFrame(rows, schemas.LOG_RECORD), runs, datasets).cache()
+        decided = decide(spark, rows, runs, datasets).cache()
         got_roles = {(r.topic, r.partition, r.offset): r.role for r in decided.filter(F.col("valid")).collect()}
         assert got_roles == roles
         got = {(r.run_id, r.event_id): r.outcome for r in ledger.outcome_ledger(decided).collect()}
@@ -107,14 +112,14 @@ def test_roles_and_outcomes_match_brute_force(spark):
 def test_two_batches_equal_one(spark):
     runs, datasets = catalogs(spark)
     rows = sorted(make_log(7, 80), key=lambda r: (r[5], r[1], r[2]))
-    whole = ledger.decide(spark.createDataFrame(rows, schemas.LOG_RECORD), runs, datasets)
-    first = ledger.decide(spark.createDataFrame(rows[:40], schemas.LOG_RECORD), runs, datasets).cache()
+    whole = decide(spark, rows, runs, datasets)
+    first = decide(spark, rows[:40], runs, datasets).cache()
     prior = ledger.Prior(
         claimed=ledger.outcome_ledger(first).select("run_id", "event_id"),
         accepted=ledger.stored_trips(first).select("dataset_id", "event_id"),
         rejections=ledger.stored_rejections(first).select("dataset_id", "event_id", "validation_policy_version"),
         dead=ledger.dead_letters(first).select(*ledger.POSITION))
-    second = ledger.decide(spark.createDataFrame(rows[40:], schemas.LOG_RECORD), runs, datasets, prior)
+    second = decide(spark, rows[40:], runs, datasets, prior)
     split = ledger.outcome_ledger(first).unionByName(ledger.outcome_ledger(second))
     assert sorted(split.collect()) == sorted(ledger.outcome_ledger(whole).collect())
     dead = ledger.dead_letters(first).unionByName(ledger.dead_letters(second))
@@ -125,7 +130,6 @@ def test_redelivery_changes_nothing(spark):
     runs, datasets = catalogs(spark)
     rows = make_log(11)
     again = [(t, p, o + 1000, k, v, s + dt.timedelta(hours=1), ty) for t, p, o, k, v, s, ty in rows]
-    once = ledger.outcome_ledger(ledger.decide(spark.createDataFrame(rows, schemas.LOG_RECORD), runs, datasets))
-    twice = ledger.outcome_ledger(ledger.decide(spark.createDataFrame(rows + again, schemas.LOG_RECORD), runs,
-                                                datasets))
+    once = ledger.outcome_ledger(decide(spark, rows, runs, datasets))
+    twice = ledger.outcome_ledger(decide(spark, rows + again, runs, datasets))
     assert sorted(once.collect()) == sorted(twice.collect())

@@ -45,7 +45,8 @@ def process_analytics_batch(store: TableStore, records: DataFrame, runs: DataFra
                             batch: str) -> None:
     """Decide one batch of log records and write its ledger, trips, rejections, dead letters, stats."""
     prior = analytics_prior(store, batch)
-    store.write("decisions", ledger.decide(records, runs, datasets, prior), batch)
+    store.write("gated", ledger.gate(records, runs, datasets), batch)
+    store.write("decisions", ledger.decide(store.read_batch("gated", batch), prior), batch)
     decided = store.read_batch("decisions", batch)
     trips = ledger.stored_trips(decided)
     store.write("outcomes", ledger.outcome_ledger(decided), batch)

@@ -120,15 +120,24 @@ def _flag(df: DataFrame, keys: DataFrame, columns: list[str], name: str) -> Data
     return df.join(marked, columns, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
-def decide(records: DataFrame, runs: DataFrame, datasets: DataFrame, prior: Prior | None = None) -> DataFrame:
-    """The decision of every log record of the analytics consumer.
+def gate(records: DataFrame, runs: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Decode, contract check and run gate of every record: a narrow step without a shuffle.
 
-    Adds to the decoded record: ``contract_error``, ``gate_error``, ``role`` (CLAIM, RETRY,
-    GATE_FAILED, null when invalid), ``outcome`` (ACCEPTED, DUPLICATE, REJECTED on claims),
-    ``failure`` and ``dead`` (quarantined here).
+    Its result feeds ``decide``, which joins it with aggregates of itself. Write it out (or
+    otherwise materialize it) first: the decoding expressions are costly, and the optimizer
+    would otherwise repeat them in every branch of those joins and in pushed-down filters.
     """
-    admitted = admit_events(validate_events(envelopes.decode_envelopes(records)), runs, datasets)
-    staged = admitted.withColumn("_order", arrival_order())
+    return admit_events(validate_events(envelopes.decode_envelopes(records)), runs, datasets)
+
+
+def decide(gated: DataFrame, prior: Prior | None = None) -> DataFrame:
+    """The decision of every gated log record of the analytics consumer.
+
+    Adds to the gated record: ``role`` (CLAIM, RETRY, GATE_FAILED, null when invalid),
+    ``outcome`` (ACCEPTED, DUPLICATE, REJECTED on claims), ``failure`` and ``dead``
+    (quarantined here).
+    """
+    staged = gated.withColumn("_order", arrival_order())
     pairs = (staged.filter(F.col("valid")).groupBy("run_id", "event_id")
              .agg(F.min(F.when(F.col("admitted"), F.col("_order"))).alias("_claim_order")))
     if prior is not None:

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from tripledger import config, schemas
 from tripledger.operators import envelopes, ledger, stats
 from tripledger.sources import event_log, tables
+from tripledger.sources.store import TableStore
 
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_log.read_log(spark, tables.table_path(data_dir, tables.EVENT_LOG))
+    """The whole trip log, spread over the cluster for decoding."""
+    return tables.spread(event_log.read_log(spark, tables.table_path(data_dir, tables.EVENT_LOG)))
 
 
 def runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +28,15 @@ def datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analytics consumer's decision of every record of the whole log, from empty tables."""
-    return ledger.decide(log_records(spark, data_dir), runs(spark, data_dir), datasets(spark, data_dir))
+    """The analytics consumer's decision of every record of the whole log, from empty tables.
+
+    The gated records are written once to a fresh folder below the work folder, and the
+    claims are decided over what was written.
+    """
+    store = TableStore(spark, config.new_run_dir(spark, "decisions"))
+    store.write("gated", ledger.gate(log_records(spark, data_dir), runs(spark, data_dir),
+                                     datasets(spark, data_dir)), "all")
+    return ledger.decide(store.read_batch("gated", "all"))
 
 
 def read_event_log(spark: SparkSession, data_dir: str, group: str = config.ANALYTICS_GROUP,

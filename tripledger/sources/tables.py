@@ -33,3 +33,15 @@ def stream_path(spark: SparkSession, path: str) -> str:
         parent, name = path.rstrip("/").rsplit("/", 1)
         return f"{parent}/{{{name}}}"
     return path
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows spread over at least the cluster's default parallelism before CPU-heavy steps.
+
+    A small input packed into few splits would otherwise be decoded or normalized by a few
+    tasks. A large input already has more partitions and is left as it is, without a shuffle.
+    """
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= parallelism:
+        return rows
+    return rows.repartition(parallelism)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripledger import config
+from tripledger.sources import tables
 
 # Above this many files the fingerprint table is joined without a broadcast.
 MAX_BROADCAST_FILES = 100_000
@@ -58,13 +59,17 @@ def fingerprint_sources(spark: SparkSession, paths: str | Sequence[str]) -> Data
 
 
 def with_source_hash(spark: SparkSession, rows: DataFrame, paths: str | Sequence[str]) -> DataFrame:
-    """Attach each row's file hash, joining on the file path reported by both scans."""
+    """Attach each row's file hash, joining on the file path reported by both scans.
+
+    The rows are spread over the cluster first when the scan yields few splits, since
+    normalization is the CPU-heavy step that follows.
+    """
     hashes = fingerprint_sources(spark, paths).select(
         F.col("path").alias("source_path"), "source_sha256")
     n_files = len(spark.read.parquet(*_paths(paths)).inputFiles())
     if n_files <= MAX_BROADCAST_FILES:
         hashes = F.broadcast(hashes)
-    return rows.join(hashes, "source_path", "inner")
+    return tables.spread(rows).join(hashes, "source_path", "inner")
 
 
 def scan_schema(spark: SparkSession, path: str) -> T.StructType:
