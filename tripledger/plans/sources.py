@@ -145,37 +145,62 @@ def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_percentiles(trips, "borough", "micros", (0.50, 0.95, 0.99), scale=1000.0)
 
 
+# Values are first ranked in coarse buckets of 2**20 units (about a second of microseconds).
+_BUCKET_BITS = 20
+
+
 def exact_percentiles(rows: DataFrame, group: str, value: str, quantiles: tuple[float, ...],
                       scale: float) -> DataFrame:
     """Per group: n, the value at index min(floor(n*p), n-1) of the ascending values, min, max, mean.
 
-    Values are integers. Rows are first counted per distinct value (combined map-side), then
-    each group's distinct values are ranked by a running sum, so a group's work grows with its
-    distinct values rather than its rows. Results are divided by ``scale`` and rounded half
-    away from zero to two places.
+    Values are integers. Exact, in three aggregation steps that never hold a whole group in
+    one task: rows are counted per distinct value (combined map-side); the counts are summed
+    per coarse bucket of values and the buckets ranked per group by a running sum (a group
+    has at most as many buckets as its value range spans, not as many as its rows); then
+    only the buckets holding a wanted index are ranked value by value. Results are divided by
+    ``scale`` and rounded half away from zero to two places.
     """
     from pyspark.sql import Window
 
-    counted = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    window = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_upto", F.sum("_n").over(window)).withColumn(
-        "_before", F.col("_upto") - F.col("_n"))
-    summary = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("samples"), F.min(value).alias("_min"), F.max(value).alias("_max"),
-        F.sum(F.col(value).cast("decimal(38,0)")).alias("_sum"))
     names = [f"p{int(round(q * 100))}" for q in quantiles]
-    located = ranked.join(summary.select(group, "samples"), group)
-    chosen = located.groupBy(group).agg(*[
-        F.max(F.when((F.col("_before") <= target) & (target < F.col("_upto")), F.col(value))).alias(name)
-        for name, target in ((n, F.least(F.floor(F.col("samples") * F.lit(q)), F.col("samples") - 1))
-                             for n, q in zip(names, quantiles))])
-    result = summary.join(chosen, group, "left")
+    bucket = F.shiftright(F.col(value), _BUCKET_BITS)
+    # The group key wrapped in a struct is never null, so a null group joins like any other.
+    label = group
+    rows = rows.select(F.struct(F.col(group).alias("g")).alias("_group"), F.col(value))
+    group = "_group"
+    counted = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_bucket", bucket)
+    # Everything below derives from ``counted``, so the input is read and shuffled once.
+    summary = counted.groupBy(group).agg(
+        F.sum("_n").alias("samples"), F.min(value).alias("_min"), F.max(value).alias("_max"),
+        F.sum(F.col(value).cast("decimal(38,0)") * F.col("_n")).alias("_sum"))
+
+    def running(order: str, partition: list[str], count: str) -> DataFrame:
+        window = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)
+        return F.sum(count).over(window)
+
+    buckets = counted.groupBy(group, "_bucket").agg(F.sum("_n").alias("_bn"))
+    buckets = buckets.withColumn("_upto", running("_bucket", [group], "_bn")).withColumn(
+        "_before", F.col("_upto") - F.col("_bn"))
+    wanted = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(q).alias("q")) for n, q in zip(names, quantiles)])
+    targets = summary.select(group, "samples", F.explode(wanted).alias("_w")).select(
+        group, F.col("_w.name").alias("_name"),
+        F.least(F.floor(F.col("samples") * F.col("_w.q")), F.col("samples") - 1).cast("bigint").alias("_target"))
+    chosen = targets.join(buckets, group).filter(
+        (F.col("_before") <= F.col("_target")) & (F.col("_target") < F.col("_upto"))).select(
+        group, "_name", "_target", "_bucket", F.col("_before").alias("_bucket_before"))
+    candidates = counted.join(chosen, [group, "_bucket"])
+    ranked = candidates.withColumn("_upto", F.col("_bucket_before") + running(value, [group, "_name"], "_n")).withColumn(
+        "_before", F.col("_upto") - F.col("_n"))
+    picked = ranked.filter((F.col("_before") <= F.col("_target")) & (F.col("_target") < F.col("_upto")))
+    chosen_values = picked.groupBy(group).pivot("_name", names).agg(F.first(value))
+    result = summary.join(chosen_values, group, "left")
 
     def fixed(column):
         return F.round(F.col(column).cast("decimal(38,6)") / F.lit(scale), 2).cast("double")
 
     return result.select(
-        group, "samples", *[fixed(name).alias(f"{name}_ms") for name in names],
+        F.col("_group.g").alias(label), "samples", *[fixed(name).alias(f"{name}_ms") for name in names],
         fixed("_min").alias("min_ms"), fixed("_max").alias("max_ms"),
         F.round(F.col("_sum") / F.col("samples") / F.lit(scale), 2).cast("double").alias("avg_ms"))
 
