@@ -128,3 +128,13 @@ def resolve_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("rule_id", "rule_version", "kind", "parameters", "enabled",
                          (F.col("rule_version") == latest).alias("is_latest")).orderBy(
         F.col("rule_id").asc(), F.col("rule_version").desc())
+
+
+# Reference SQL of resolve_rules over the alert_rules table, for tests.
+RULE_VERSIONS_SQL = """
+with versions as (select distinct rule_id, rule_version, kind, parameters, enabled from alert_rules)
+select rule_id, rule_version, kind, parameters, enabled,
+       rule_version = max(rule_version) over (partition by rule_id) as is_latest
+from versions
+order by rule_id asc, rule_version desc
+"""

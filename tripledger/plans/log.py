@@ -169,3 +169,31 @@ def consumer_lag(spark: SparkSession, data_dir: str, group: str = config.ANALYTI
     # One row per partition of the topic: the total is a window over a handful of rows.
     with_total = checked.withColumn("total_lag", F.sum("lag").over(Window.partitionBy("topic")))
     return with_total.select("topic", "partition", "committed_offset", "end_offset", "lag", "total_lag")
+
+
+# Reference SQL of consumer_lag for the analytics consumer on the trip topic, for tests.
+CONSUMER_LAG_SQL = """
+with ends as (
+    select topic, partition, max("offset") + 1 as end_offset, min("offset") as earliest
+    from event_log where topic = 'trips.raw-events.v1' group by topic, partition
+), committed as (
+    select partition, max(committed_offset) as committed_offset from consumer_offsets
+    where consumer_group = 'analytics-consumer' and topic = 'trips.raw-events.v1' group by partition
+), lags as (
+    select e.topic, e.partition, c.committed_offset, e.end_offset,
+           e.end_offset - coalesce(c.committed_offset, e.earliest) as lag
+    from ends e left join committed c on c.partition = e.partition
+)
+select topic, partition, committed_offset, end_offset, lag, sum(lag) over () as total_lag from lags
+"""
+
+# Reference SQL of read_event_log for the analytics consumer, for tests.
+UNCONSUMED_RECORDS_SQL = """
+with committed as (
+    select partition, max(committed_offset) as committed_offset from consumer_offsets
+    where consumer_group = 'analytics-consumer' and topic = 'trips.raw-events.v1' group by partition
+)
+select l.topic, l.partition, l."offset", l.key, l.value, l."timestamp", l.timestampType
+from event_log l left join committed c on c.partition = l.partition
+where l.topic = 'trips.raw-events.v1' and (c.committed_offset is null or l."offset" >= c.committed_offset)
+"""

@@ -147,3 +147,27 @@ def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = ledger.stored_trips(decided)
     return reconcile_tables(ledger.outcome_ledger(decided), trips, ledger.stored_rejections(decided),
                             stats.hourly_zone_stats(trips))
+
+
+# Reference SQL of dataset_status over the datasets and replay_runs tables, for tests.
+DATASET_STATUS_SQL = """
+select d.id as dataset_id,
+       coalesce((select bool_or(r.state = 'COMPLETED') from replay_runs r where r.dataset_id = d.id), false)
+           as has_completed_run,
+       (select r.state from replay_runs r where r.dataset_id = d.id order by r.created_at desc, r.id desc limit 1)
+           as latest_run_state
+from datasets d
+"""
+
+# Reference SQL of list_datasets (first page, 50 rows) over the same tables, for tests.
+DATASET_PAGE_SQL = """
+with status as (""" + DATASET_STATUS_SQL + """),
+ranked as (
+    select row_number() over (order by d.created_at desc, d.id desc) as position, d.*, s.has_completed_run,
+           s.latest_run_state, count(*) over () as n
+    from datasets d join status s on s.dataset_id = d.id
+)
+select cast(position as integer) as position, id, source_type, source_sha256, source_schema_version, filename,
+       source_size_bytes, status, created_at, has_completed_run, latest_run_state, n > 50 as has_more
+from ranked where position <= 50
+"""

@@ -212,3 +212,11 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str, accuracy: in
     return trips.groupBy("pickup_zone_id").agg(F.count(F.lit(1)).alias("trips"), estimate.alias("_p")).select(
         "pickup_zone_id", "trips", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"),
         F.col("_p")[2].alias("p99"))
+
+
+# Reference SQL of load_zone_lookup over the zone_lookup table, for tests.
+APPROVED_ZONES_SQL = """
+select cast(LocationID as integer) as zone_id, cast(Borough as varchar) as borough, cast(Zone as varchar) as zone,
+       cast(service_zone as varchar) as service_zone
+from zone_lookup
+"""
