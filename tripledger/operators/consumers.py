@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripledger import config, schemas
 from tripledger.operators import envelopes, ledger, rules, stats
+from tripledger.operators.joins import relevant_history
 from tripledger.sources.store import TableStore
 
 ANALYTICS_TABLES = {
@@ -77,18 +78,22 @@ def process_alerts_batch(store: TableStore, records: DataFrame, alert_rules: Dat
     def prior(table: str) -> DataFrame:
         return store.read(table, ALERT_TABLES[table], exclude_batch=batch)
 
-    new_alerts = rules.first_alerts(matched).join(prior("alerts").select("alert_id"), "alert_id", "left_anti")
+    firsts = rules.first_alerts(matched)
+    new_alerts = firsts.join(relevant_history(prior("alerts"), firsts, ["alert_id"]).select("alert_id"), "alert_id",
+                             "left_anti")
     hits = matched.select(*positions).distinct().withColumn("_hit", F.lit(True))
     outcomes = processed.select(*positions).join(hits, positions, "left").select(
         F.lit(config.ALERTS_GROUP).alias("consumer_group"), *positions,
         F.when(F.col("_hit"), F.lit("ALERT_GENERATED")).otherwise(F.lit("NO_ALERT")).alias("outcome"))
-    outcomes = outcomes.join(prior("alert_outcomes").select(*positions), positions, "left_anti")
+    outcomes = outcomes.join(relevant_history(prior("alert_outcomes"), outcomes, positions).select(*positions),
+                             positions, "left_anti")
     dead = routed.filter(F.col("failure").isNotNull()).select(
         F.lit(config.ALERTS_GROUP).alias("consumer_group"), *positions,
         F.col("key").cast("string").alias("message_key"),
         F.when(F.col("value").isNotNull(), F.sha2("value", 256)).alias("payload_sha256"),
         ledger.failure_reason(F.col("failure")).alias("reason"), "failure")
-    dead = dead.join(prior("alert_dead_letters").select(*positions), positions, "left_anti")
+    dead = dead.join(relevant_history(prior("alert_dead_letters"), dead, positions).select(*positions), positions,
+                     "left_anti")
     store.write("alerts", new_alerts, batch)
     store.write("alert_outcomes", outcomes, batch)
     store.write("alert_dead_letters", dead, batch)

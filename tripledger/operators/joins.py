@@ -16,3 +16,15 @@ def small_dimension(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -
     join, and adaptive execution may still broadcast it from runtime statistics.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def relevant_history(history: DataFrame, batch_keys: DataFrame, columns: list[str],
+                     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """The rows of a large stored ``history`` whose ``columns`` occur in a batch's keys.
+
+    A batch's keys are bounded by its size, the history is not. When the batch has at most
+    ``max_rows`` distinct keys they are broadcast and the history is semi-joined in place,
+    scanned but never shuffled; beyond that the semi-join is left to a shuffle.
+    """
+    keys = batch_keys.select(*columns).distinct()
+    return history.join(small_dimension(keys, max_rows), columns, "left_semi")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tripledger import config
 from tripledger.functions.checks import is_lower_hex_sha256
 from tripledger.operators import envelopes
-from tripledger.operators.joins import small_dimension
+from tripledger.operators.joins import relevant_history, small_dimension
 
 IDS, SOURCE_HASH, TIMES, ZONE_OR_DISTANCE, REJECTION_FIELDS = (
     "IDS", "SOURCE_HASH", "TIMES", "ZONE_OR_DISTANCE", "REJECTION_FIELDS")
@@ -116,7 +116,8 @@ class Prior:
 
 
 def _flag(df: DataFrame, keys: DataFrame, columns: list[str], name: str) -> DataFrame:
-    marked = keys.select(*columns).distinct().withColumn(name, F.lit(True))
+    """Mark the rows of ``df`` whose ``columns`` occur among the stored ``keys`` of earlier batches."""
+    marked = relevant_history(keys, df, columns).select(*columns).distinct().withColumn(name, F.lit(True))
     return df.join(marked, columns, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
@@ -199,7 +200,7 @@ def stored_rejections(decisions: DataFrame, prior: Prior | None = None) -> DataF
     rows = first.select(*keys, "_first.source_row_number", "_first.reason_code", "_first.detail",
                         F.col("_first.timestamp").alias("rejected_at"))
     if prior is not None:
-        rows = rows.join(prior.rejections.select(*keys).distinct(), keys, "left_anti")
+        rows = rows.join(relevant_history(prior.rejections, rows, keys).select(*keys).distinct(), keys, "left_anti")
     return rows
 
 
