@@ -24,7 +24,10 @@ def relevant_history(history: DataFrame, batch_keys: DataFrame, columns: list[st
 
     A batch's keys are bounded by its size, the history is not. When the batch has at most
     ``max_rows`` distinct keys they are broadcast and the history is semi-joined in place,
-    scanned but never shuffled; beyond that the semi-join is left to a shuffle.
+    scanned but never shuffled; beyond that the semi-join is left to a shuffle. Counting the
+    keys evaluates ``batch_keys``, so pass rows that are already materialized.
     """
+    if history.isEmpty():
+        return history
     keys = batch_keys.select(*columns).distinct()
     return history.join(small_dimension(keys, max_rows), columns, "left_semi")
