@@ -14,19 +14,30 @@ from tripledger.operators import catalog, envelopes, ledger, rules
 from tripledger.operators import normalize as norm
 from tripledger.plans import log, sources
 from tripledger.sources import tables
+from tripledger.sources.store import TableStore
 
 
 def alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.ALERT_RULES)
 
 
+def routed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log record routed as the alerts consumer does, written once and read back.
+
+    The decode is costly and is followed by filters and joins that would otherwise repeat it.
+    """
+    store = TableStore(spark, config.new_run_dir(spark, "alert-routing"))
+    store.write("routed", envelopes.alert_decode(log.log_records(spark, data_dir)), "all")
+    return store.read_batch("routed", "all")
+
+
 def processed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """TRIP records the alerts consumer processes, with their trip fields."""
-    return envelopes.alert_decode(log.log_records(spark, data_dir)).filter(F.col("is_trip"))
+    return routed_records(spark, data_dir).filter(F.col("is_trip"))
 
 
 def alert_dead_letter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    routed = envelopes.alert_decode(log.log_records(spark, data_dir)).filter(F.col("failure").isNotNull())
+    routed = routed_records(spark, data_dir).filter(F.col("failure").isNotNull())
     return routed.select(
         F.lit(config.ALERTS_GROUP).alias("consumer_group"), "topic", "partition", "offset",
         F.col("key").cast("string").alias("message_key"),
@@ -74,9 +85,10 @@ def dedupe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """ALERT_GENERATED or NO_ALERT for every processed trip position."""
-    matched = alerts_of_log(spark, data_dir).select("topic", "partition", "offset").distinct().withColumn(
-        "_hit", F.lit(True))
-    positions = processed_trips(spark, data_dir).select("topic", "partition", "offset")
+    trips = processed_trips(spark, data_dir)
+    matched = rules.evaluate_rules(trips, alert_rules(spark, data_dir)).select(
+        "topic", "partition", "offset").distinct().withColumn("_hit", F.lit(True))
+    positions = trips.select("topic", "partition", "offset")
     return positions.join(matched, ["topic", "partition", "offset"], "left").select(
         F.lit(config.ALERTS_GROUP).alias("consumer_group"), "topic", "partition", "offset",
         F.when(F.col("_hit"), F.lit("ALERT_GENERATED")).otherwise(F.lit("NO_ALERT")).alias("outcome"))
