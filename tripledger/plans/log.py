@@ -197,3 +197,18 @@ select l.topic, l.partition, l."offset", l.key, l.value, l."timestamp", l.timest
 from event_log l left join committed c on c.partition = l.partition
 where l.topic = 'trips.raw-events.v1' and (c.committed_offset is null or l."offset" >= c.committed_offset)
 """
+
+# Reference SQL of redelivered_records, for tests.
+REDELIVERIES_SQL = """
+with copies as (
+    select topic, partition, "offset",
+           row_number() over w as copy_number,
+           first_value(partition) over w as first_partition,
+           first_value("offset") over w as first_offset,
+           count(*) over (partition by key, value) as copies
+    from event_log where value is not null
+    window w as (partition by key, value order by "timestamp", partition, "offset"
+                 rows between unbounded preceding and current row)
+)
+select topic, partition, "offset", first_partition, first_offset, copies from copies where copy_number > 1
+"""
