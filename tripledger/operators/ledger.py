@@ -128,7 +128,11 @@ def gate(records: DataFrame, runs: DataFrame, datasets: DataFrame) -> DataFrame:
     otherwise materialize it) first: the decoding expressions are costly, and the optimizer
     would otherwise repeat them in every branch of those joins and in pushed-down filters.
     """
-    return admit_events(validate_events(envelopes.decode_envelopes(records)), runs, datasets)
+    admitted = admit_events(validate_events(envelopes.decode_envelopes(records)), runs, datasets)
+    # Past this point only dead letters need the payload, and only its hash (of empty bytes for a
+    # null value), so the raw bytes are not carried into the stored decisions.
+    return admitted.withColumn(
+        "payload_sha256", F.sha2(F.coalesce(F.col("value"), F.lit(b"").cast("binary")), 256)).drop("value")
 
 
 def decide(gated: DataFrame, prior: Prior | None = None) -> DataFrame:
@@ -205,9 +209,11 @@ def stored_rejections(decisions: DataFrame, prior: Prior | None = None) -> DataF
 
 
 def dead_letters(decisions: DataFrame, group: str = config.ANALYTICS_GROUP) -> DataFrame:
-    """The quarantined positions: key text, payload hash (of empty bytes for a null value), reason."""
+    """The quarantined positions: key text, payload hash (of empty bytes for a null value), reason.
+
+    ``decisions`` carry the payload hash computed by ``gate``.
+    """
     return decisions.filter(F.col("dead")).select(
         F.lit(group).alias("consumer_group"), "topic", "partition", "offset",
         F.col("key").cast("string").alias("message_key"),
-        F.sha2(F.coalesce(F.col("value"), F.lit(b"").cast("binary")), 256).alias("payload_sha256"),
-        failure_reason(F.col("failure")).alias("reason"), F.col("failure"))
+        "payload_sha256", failure_reason(F.col("failure")).alias("reason"), F.col("failure"))
