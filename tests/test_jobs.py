@@ -161,8 +161,12 @@ def test_rule_changes(spark):
         (7, stamp, "CREATE", "odd", None, "SPEEDING", "{}", True),
     ], "change_id bigint, requested_at timestamp, action string, rule_id string, rule_version int, kind string, "
        "parameters string, enabled boolean")
-    got = {r.change_id: (r.verdict, r.rule_version, r.enabled_after)
-           for r in rules.apply_rule_changes(existing, changes).collect()}
+    results = rules.apply_rule_changes(existing, changes).cache()
+    got = {r.change_id: (r.verdict, r.rule_version, r.enabled_after) for r in results.collect()}
+    table = {(r.rule_id, r.rule_version): (r.kind, r.parameters, r.enabled)
+             for r in rules.updated_rules(existing, results).collect()}
+    assert table == {("high_fare", 1): ("HIGH_FARE", "{}", False),
+                     ("high_fare", 2): ("HIGH_FARE", '{"threshold_cents": 5}', True)}
     assert got == {1: ("OK", 2, True), 2: ("CONFLICT", None, None), 3: ("OK", 1, False), 4: ("NOT_FOUND", None, None),
                    5: ("INVALID", None, None), 6: ("INVALID", None, None), 7: ("INVALID", None, None)}
 

@@ -60,50 +60,6 @@ def _strip_zeros(digits: Column) -> Column:
     return F.regexp_replace(digits, r"^0+", "")
 
 
-def scaled_integer(clean: Column, scale_digits: int) -> Column:
-    """Exact value of decimal text times 10**scale_digits, rounded half away from zero.
-
-    Returns a bigint, or null when the text is not a decimal number or the result does not fit
-    in a signed 64-bit integer. The digits are shifted as text, so no precision is lost.
-    """
-    sign = F.regexp_extract(clean, DECIMAL_PATTERN, 1)
-    whole = F.regexp_extract(clean, DECIMAL_PATTERN, 2)
-    fraction = F.regexp_extract(clean, DECIMAL_PATTERN, 3)
-    exponent_text = F.regexp_extract(clean, DECIMAL_PATTERN, 4)
-    # An exponent too long for a bigint is clamped; it still decides zero versus overflow.
-    exponent = F.when(exponent_text == "", F.lit(0).cast("bigint")).otherwise(
-        F.coalesce(
-            exponent_text.try_cast("bigint"),
-            F.when(exponent_text.startswith("-"), F.lit(-(10 ** 12))).otherwise(F.lit(10 ** 12)),
-        )
-    )
-    exponent = F.least(F.greatest(exponent, F.lit(-(10 ** 12))), F.lit(10 ** 12))
-    digits = _strip_zeros(F.concat(whole, fraction))
-    n = F.length(digits).cast("bigint")
-    # digits x 10**shift is the scaled value; integer_digits of them stand before the point.
-    shift = exponent - F.length(fraction) + F.lit(scale_digits)
-    integer_digits = n + shift
-    bounded = F.least(F.greatest(integer_digits, F.lit(0)), F.lit(64)).cast("int")
-    grown = F.concat(digits, F.repeat(F.lit("0"), F.least(F.greatest(shift, F.lit(0)), F.lit(64)).cast("int")))
-    head = F.coalesce(F.nullif(F.substring(digits, F.lit(1), bounded), F.lit("")), F.lit("0"))
-    round_digit = F.when(integer_digits >= 0, F.substring(digits, bounded + 1, F.lit(1))).otherwise(F.lit(""))
-    bump = F.when(round_digit >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
-    magnitude = (
-        F.when(n == 0, F.lit(0).cast("decimal(20,0)"))
-        .when(integer_digits > 19, F.lit(None).cast("decimal(20,0)"))
-        .when(shift >= 0, grown.try_cast("decimal(20,0)"))
-        .otherwise(head.try_cast("decimal(20,0)") + bump)
-    )
-    signed = F.when(sign == "-", -magnitude).otherwise(magnitude)
-    return F.when(is_decimal_text(clean), signed.try_cast("bigint"))
-
-
-def is_negative_text(clean: Column) -> Column:
-    """True when decimal text is below zero (a negative zero is not)."""
-    mantissa = F.concat(F.regexp_extract(clean, DECIMAL_PATTERN, 2), F.regexp_extract(clean, DECIMAL_PATTERN, 3))
-    return clean.startswith("-") & mantissa.rlike(r"[1-9]")
-
-
 def whole_number_text(clean: Column) -> Column:
     """Canonical decimal text of an optionally signed whole number, else null ('-007' is '-7')."""
     sign = F.regexp_extract(clean, INTEGER_PATTERN, 1)

@@ -24,10 +24,6 @@ CANONICAL_COLUMNS = (
 )
 
 
-def _dtype(rows: DataFrame, name: str):
-    return rows.schema[name].dataType
-
-
 def assign_event_ids(rows: DataFrame, prefix: str = config.EVENT_ID_PREFIX) -> DataFrame:
     """Add ``event_id``: SHA-256 of prefix, lower-case file hash and row number."""
     return rows.withColumn("event_id", checks.event_id(F.col("source_sha256"), F.col("source_row_number"), prefix))

@@ -127,10 +127,14 @@ def source_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict of every requested rule change, applied in order."""
-    return rules.apply_rule_changes(alert_rules(spark, data_dir),
-                                    tables.read_table(spark, data_dir, tables.RULE_CHANGES)).select(
-        "change_id", "verdict", "rule_id", "rule_version", "enabled_after")
+    """Verdict of every requested rule change, applied in order; the updated rules are written."""
+    store = TableStore(spark, config.new_run_dir(spark, "rule-changes"))
+    existing = alert_rules(spark, data_dir)
+    store.write("rule_changes", rules.apply_rule_changes(existing, tables.read_table(
+        spark, data_dir, tables.RULE_CHANGES)), "changes")
+    results = store.read_batch("rule_changes", "changes")
+    store.write("alert_rules", rules.updated_rules(existing, results), "changes")
+    return results.select("change_id", "verdict", "rule_id", "rule_version", "enabled_after")
 
 
 def resolve_rules(spark: SparkSession, data_dir: str) -> DataFrame:
