@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger import config
-from tripledger.operators import catalog, envelopes, ledger, rules
+from tripledger.operators import catalog, consumers, envelopes, ledger, rules
 from tripledger.operators import normalize as norm
 from tripledger.plans import log, sources
 from tripledger.sources import tables
@@ -46,8 +46,8 @@ def alert_dead_letter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions the alerts consumer quarantines."""
-    return alert_dead_letter_rows(spark, data_dir).drop("failure")
+    """Positions the alerts consumer quarantines, as appended to its failure table."""
+    return consumers.alerts_table(stored_alerts(spark, data_dir), "alert_dead_letters").drop("failure")
 
 
 def high_fare(spark: SparkSession, data_dir: str, threshold_cents: int = 10000) -> DataFrame:
@@ -78,20 +78,24 @@ def evaluate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "partition", "offset", "alert_id", "event_id", "rule_id", "rule_version", "dataset_id", "payload")
 
 
+def stored_alerts(spark: SparkSession, data_dir: str) -> TableStore:
+    """The alerts consumer's tables written by one batch over the whole log, from empty tables.
+
+    Only new alert ids, new positions and new dead letters are appended, as in every batch.
+    """
+    store = TableStore(spark, config.new_run_dir(spark, "alerts"))
+    consumers.process_alerts_batch(store, log.log_records(spark, data_dir), alert_rules(spark, data_dir), "all")
+    return store
+
+
 def dedupe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert once, as first delivered."""
-    return rules.first_alerts(alerts_of_log(spark, data_dir))
+    """Each alert once, as first delivered, as appended to the alerts table."""
+    return consumers.alerts_table(stored_alerts(spark, data_dir), "alerts")
 
 
 def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ALERT_GENERATED or NO_ALERT for every processed trip position."""
-    trips = processed_trips(spark, data_dir)
-    matched = rules.evaluate_rules(trips, alert_rules(spark, data_dir)).select(
-        "topic", "partition", "offset").distinct().withColumn("_hit", F.lit(True))
-    positions = trips.select("topic", "partition", "offset")
-    return positions.join(matched, ["topic", "partition", "offset"], "left").select(
-        F.lit(config.ALERTS_GROUP).alias("consumer_group"), "topic", "partition", "offset",
-        F.when(F.col("_hit"), F.lit("ALERT_GENERATED")).otherwise(F.lit("NO_ALERT")).alias("outcome"))
+    """ALERT_GENERATED or NO_ALERT for every processed trip position, as appended to its table."""
+    return consumers.alerts_table(stored_alerts(spark, data_dir), "alert_outcomes")
 
 
 def alert_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,7 @@ def new_store(spark: SparkSession, name: str) -> TableStore:
 
 def rebuild_analytics(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> TableStore:
     """Decide the whole log in one batch into ``store``: ledger, trips, rejections, dead letters, stats."""
-    store = store or new_store(spark, "ledger")
-    consumers.process_analytics_batch(store, log.log_records(spark, data_dir), log.runs(spark, data_dir),
-                                      log.datasets(spark, data_dir), batch="rebuild")
-    return store
+    return log.stored_analytics(spark, data_dir, store)
 
 
 def build_event_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

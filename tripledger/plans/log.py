@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger import config, schemas
-from tripledger.operators import envelopes, ledger, stats
+from tripledger.operators import consumers, envelopes, ledger, stats
 from tripledger.sources import event_log, tables
 from tripledger.sources.store import TableStore
 
@@ -88,9 +88,17 @@ def record_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.stored_rejections(decisions(spark, data_dir)).drop("rejected_at")
 
 
+def stored_analytics(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> TableStore:
+    """The analytics consumer's tables written by one batch over the whole log, from empty tables."""
+    store = store or TableStore(spark, config.new_run_dir(spark, "ledger"))
+    consumers.process_analytics_batch(store, log_records(spark, data_dir), runs(spark, data_dir),
+                                      datasets(spark, data_dir), batch="rebuild")
+    return store
+
+
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions the analytics consumer quarantines."""
-    return ledger.dead_letters(decisions(spark, data_dir)).drop("failure")
+    """Positions the analytics consumer quarantines, as appended to its failure table."""
+    return consumers.analytics_table(stored_analytics(spark, data_dir), "dead_letters").drop("failure")
 
 
 def hourly_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
