@@ -191,3 +191,15 @@ def test_ledger_rebuild_keeps_every_law(spark, small_dir):
     assert outcomes.filter((F.col("outcome") == config.REJECTED) != F.col("reason_code").isNotNull()).count() == 0
     dead = consumers.analytics_table(store, "dead_letters")
     assert dead.groupBy("topic", "partition", "offset").count().filter("count > 1").count() == 0
+
+
+def test_resolve_one_version_or_the_latest(spark, small_dir):
+    from tripledger.plans import alerts
+
+    every = alerts.resolve_rules(spark, small_dir).collect()
+    assert every == sorted(every, key=lambda r: (r.rule_id, -r.rule_version))
+    latest = alerts.resolve_rules(spark, small_dir, rule_id="high_fare", latest=True).collect()
+    assert [(r.rule_version, r.is_latest) for r in latest] == [(max(r.rule_version for r in every
+                                                                    if r.rule_id == "high_fare"), True)]
+    assert [r.rule_version for r in alerts.resolve_rules(spark, small_dir, rule_id="high_fare", version=2).collect()] == [2]
+    assert alerts.resolve_rules(spark, small_dir, rule_id="high_fare", version=99).count() == 0

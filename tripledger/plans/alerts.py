@@ -141,13 +141,24 @@ def apply_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("change_id", "verdict", "rule_id", "rule_version", "enabled_after")
 
 
-def resolve_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rule versions, by rule id then newest version, with the latest one marked."""
+def resolve_rules(spark: SparkSession, data_dir: str, rule_id: str | None = None, version: int | None = None,
+                  latest: bool = False) -> DataFrame:
+    """All rule versions, by rule id then newest version, with the latest one marked.
+
+    With ``rule_id``, only that rule: one exact ``version`` (that row or nothing), or with
+    ``latest`` its highest version, enabled or not.
+    """
     stored = alert_rules(spark, data_dir).dropDuplicates(["rule_id", "rule_version"])
-    latest = F.max("rule_version").over(Window.partitionBy("rule_id"))
-    return stored.select("rule_id", "rule_version", "kind", "parameters", "enabled",
-                         (F.col("rule_version") == latest).alias("is_latest")).orderBy(
-        F.col("rule_id").asc(), F.col("rule_version").desc())
+    highest = F.max("rule_version").over(Window.partitionBy("rule_id"))
+    resolved = stored.select("rule_id", "rule_version", "kind", "parameters", "enabled",
+                             (F.col("rule_version") == highest).alias("is_latest"))
+    if rule_id is not None:
+        resolved = resolved.filter(F.col("rule_id") == rule_id)
+        if version is not None:
+            resolved = resolved.filter(F.col("rule_version") == version)
+        elif latest:
+            resolved = resolved.filter(F.col("is_latest"))
+    return resolved.orderBy(F.col("rule_id").asc(), F.col("rule_version").desc())
 
 
 # Reference SQL of resolve_rules over the alert_rules table, for tests.
