@@ -97,8 +97,14 @@ def stored_analytics(spark: SparkSession, data_dir: str, store: TableStore | Non
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions the analytics consumer quarantines, as appended to its failure table."""
-    return consumers.analytics_table(stored_analytics(spark, data_dir), "dead_letters").drop("failure")
+    """Positions the analytics consumer quarantines, as appended to its failure table.
+
+    From empty tables every quarantined position is new; the streaming consumer skips
+    positions quarantined by earlier batches.
+    """
+    store = TableStore(spark, config.new_run_dir(spark, "dead-letters"))
+    store.write("dead_letters", ledger.dead_letters(decisions(spark, data_dir)), "rebuild")
+    return consumers.analytics_table(store, "dead_letters").drop("failure")
 
 
 def hourly_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
