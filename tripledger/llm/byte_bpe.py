@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tripledger.llm.storage import small_batches
+
 # How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 # Distinct parts whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_PARTS = 300_000
+REMEMBERED_PARTS = 200_000
 REMEMBERED_LENGTH = 40
 
 # Bytes stand in the pieces as the characters from U+0100 on, none of which is white space.
@@ -149,5 +151,6 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     ``ranks_path`` must be readable on every executor. Missing texts are encoded as empty ones.
     Repeated rows are each encoded; other columns play no part.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select("doc_id", encode_texts(F.col("text"), ranks_path).alias("token_ids"))
     return rows.withColumn("decoded", decode_ids(F.col("token_ids"), ranks_path))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.llm.storage import written
+from tripledger.llm.storage import small_batches, written
 
 MAX_EDITS = 0.1
 # Shorter pieces are everyday phrases that hit everywhere.
@@ -156,6 +156,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     schema = "doc_id long, item_id long, distance long, end long"
     spark, found = docs.sparkSession, None
+    small_batches(spark)
 
     def scan(items: list[tuple[int, str]]) -> DataFrame:
         block = _Block(spark.sparkContext.broadcast(items))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripledger.llm.shingles import WINDOW, window_hashes, word_hashes
-from tripledger.llm.storage import written
+from tripledger.llm.storage import small_batches, written
 
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
@@ -110,6 +110,7 @@ def judge_documents(docs: DataFrame, carry: list[str], host: str = "source",
     the base rules alone. Repeated rows each get the same verdict. An empty table gives an empty
     result. Other columns of ``docs`` play no part, whatever their names.
     """
+    small_batches(docs.sparkSession)
     judged = with_rules(docs.select(F.struct(*carry).alias("document"), "text", F.col(host).alias("host")))
     verdicts = host_verdicts(judged, max_failure_rate).select(
         "host", F.col("failure_rate").alias("host_failure_rate"), "host_rejected")

@@ -14,18 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.llm.components import connected_components
 from tripledger.llm.shingles import mixed, shingle_set
-from tripledger.llm.storage import written
+from tripledger.llm.storage import small_batches, written
 
 MIN_PERCENT = 75
 BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
+PARITY_WORDS = 16
+# Turns in which band keys join their members by one hub before all that are still apart are compared.
+HUB_TURNS = 2
 # Partners of one hub that a task confirms before the hub is given to another task as well.
 PARTNERS_PER_TASK = 500
 
@@ -52,6 +55,12 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
+def set_parity(shingles: np.ndarray) -> np.ndarray:
+    """The same fold over the whole set: two sets differ in at least as many shingles as bits."""
+    flips = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def band_keys(samples: np.ndarray) -> np.ndarray:
     """One 64-bit key per band of samples; the band's number is part of the key."""
     rows = samples.astype(np.uint64).reshape(BANDS, ROWS)
@@ -74,7 +83,8 @@ def max_differing_bits(percent: int = MIN_PERCENT, deviations: float = 5.0) -> i
 
 
 _SIGNATURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()),
-                         ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
+                         ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())),
+                         ("parity", pa.list_(pa.int64()))])
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,38 +93,44 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             shingles = shingle_set(text.as_py())
             if not len(shingles):
-                rows.append((doc_id, 0, None, None, None))
+                rows.append((doc_id, 0, None, None, None, None))
                 continue
             samples = minhashes(shingles)
             digest = mixed(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64)
             rows.append((doc_id, len(shingles), int(digest.view(np.int64)), band_keys(samples),
-                         odd_sketch(samples)))
+                         odd_sketch(samples), set_parity(shingles)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, field.type) for column, field in zip(zip(*rows), _SIGNATURES)]
             if rows else [pa.array([], field.type) for field in _SIGNATURES], schema=_SIGNATURES)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_key, bands, sketch) of each document.
+    """(doc_id, n_shingles, set_key, bands, sketch, parity) of each document.
 
     Equal shingle sets have equal keys. Texts without words have no key and are never linked.
     """
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_key long, bands array<long>, sketch array<long>")
+        _signatures, "doc_id long, n_shingles long, set_key long, bands array<long>, sketch array<long>, parity array<long>")
 
 
-def _differing_bits(left: str, right: str) -> F.Column:
+def _differing_bits(left: str, right: str, words: int) -> Column:
     total = F.lit(0)
-    for word in range(SKETCH_WORDS):
+    for word in range(words):
         total = total + F.bit_count(F.col(left)[word].bitwiseXOR(F.col(right)[word]))
     return total
 
 
-def _plausible(left: str, right: str) -> F.Column:
-    """Sizes and sketches of two sets allow the similarity asked for."""
-    small, large = (f(F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")) for f in (F.least, F.greatest))
-    return ((100 * small >= MIN_PERCENT * large)
-            & (_differing_bits(f"{left}.sketch", f"{right}.sketch") <= max_differing_bits()))
+def _plausible(left: str, right: str) -> Column:
+    """Sizes and sketches of two sets allow the similarity asked for.
+
+    Sets of that similarity differ in a seventh of their joint sizes at most. The parity of whole
+    sets proves more than that for most pairs of short texts; the odd sketch works at any length.
+    """
+    one, two = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")
+    apart = _differing_bits(f"{left}.parity", f"{right}.parity", PARITY_WORDS)
+    return ((100 * F.least(one, two) >= MIN_PERCENT * F.greatest(one, two))
+            & ((100 + MIN_PERCENT) * apart <= (100 - MIN_PERCENT) * (one + two))
+            & (_differing_bits(f"{left}.sketch", f"{right}.sketch", SKETCH_WORDS) <= max_differing_bits()))
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,37 +170,47 @@ def confirm_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .select("a", "b", "text").mapInArrow(_confirmed, "a long, b long"))
 
 
-def _first_links(sets: DataFrame, banded: DataFrame) -> DataFrame:
-    """Candidates (a, b) that join every member of a band key to its smallest member."""
-    hubs = written(banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
-                   .filter("a != last").select("band", "a"), "band-hubs")
-    pairs = (banded.join(hubs, "band").filter("a != doc_id")
+def _hub_links(sets: DataFrame, members: DataFrame, turn: int) -> DataFrame:
+    """Candidates (a, b) that join each band key's hub to its members of other components.
+
+    In the first turn the hub is the member that meets most others over all its bands: the
+    original of a group of edited copies does, and is often their only common neighbour. Later
+    turns take hubs at random, which soon joins what the first one left apart.
+    """
+    order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("meets")
+    hubs = written(members.groupBy("band").agg(
+        F.max(F.struct(order.alias("order"), "doc_id", "component")).alias("hub"))
+        .select("band", F.col("hub.doc_id").alias("a"), F.col("hub.component").alias("hub_component")), "band-hubs")
+    pairs = (members.join(hubs, "band").filter("component != hub_component")
              .select("a", F.col("doc_id").alias("b")).distinct())
-    one, two = (sets.select(F.col("doc_id").alias(end), F.struct("n_shingles", "sketch").alias(f"{end}_set"))
+    one, two = (sets.select(F.col("doc_id").alias(end), F.struct("n_shingles", "sketch", "parity").alias(f"{end}_set"))
                 for end in ("a", "b"))
     return written(pairs.join(one, "a").join(two, "b").filter(_plausible("a_set", "b_set"))
-                   .select("a", "b"), "first-links")
+                   .select("a", "b"), "hub-links")
 
 
-def _further_links(sets: DataFrame, banded: DataFrame, known: DataFrame, tried: DataFrame) -> DataFrame:
-    """Candidates between documents that share a band key but no component yet.
+def _other_links(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Candidates (a, b) of all members that share a band key but no component.
 
     Sizes and sketches are compared inside the join, so only plausible pairs leave it.
     """
-    members = banded.join(known, banded.doc_id == known.node, "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed_bands = written(members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                      F.count(F.lit(1)).alias("n"))
-                          .filter("low != high and n > 2").select("band"), "mixed-bands")
-    rows = written(members.join(mixed_bands, "band").join(sets, "doc_id").select(
-        "band", "component", F.struct("doc_id", "n_shingles", "sketch").alias("member")), "mixed-members")
+    rows = written(members.join(sets, "doc_id").select(
+        "band", "component", F.struct("doc_id", "n_shingles", "sketch", "parity").alias("member")), "mixed-members")
     one, two = (rows.select("band", F.col("component").alias(f"{end}_component"), F.col("member").alias(f"{end}_set"))
                 for end in ("a", "b"))
-    met = (one.join(two, (one.band == two.band) & (F.col("a_component") < F.col("b_component"))
-                    & _plausible("a_set", "b_set"))
-           .select(F.least("a_set.doc_id", "b_set.doc_id").alias("a"),
-                   F.greatest("a_set.doc_id", "b_set.doc_id").alias("b")).distinct())
-    return written(met.join(tried, ["a", "b"], "left_anti"), "further-links")
+    pairs = one.join(two, (one.band == two.band) & (F.col("a_component") < F.col("b_component"))
+                     & _plausible("a_set", "b_set"))
+    return written(pairs.select(F.col("a_set.doc_id").alias("a"), F.col("b_set.doc_id").alias("b")).distinct(),
+                   "other-links")
+
+
+def _apart(met: DataFrame, known: DataFrame) -> DataFrame:
+    """``met`` with each document's component, for band keys whose members have several."""
+    members = met.join(known, met.doc_id == known.node, "left").withColumn(
+        "component", F.coalesce("component", "doc_id")).drop("node")
+    several = written(members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                      .filter("low != high").select("band"), "mixed-bands")
+    return written(members.join(several, "band"), "band-members")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -193,27 +219,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents are linked when their sets of five-word shingles have a Jaccard similarity of at
     least 0.75. ``component_id`` is the smallest id that links reach, and the document with that
     id is the one kept. Equal sets count as one document until the end, so thousands of copies
-    cost no more than one. Links are first sought from each band key's smallest member; only
+    cost no more than one. Links are first sought from one hub of each band key; only
     members still apart after that are compared with each other, so a large group of near copies
     never yields all its pairs.
 
     Missing and empty texts are linked with nothing and kept. Rows that repeat an id share its
     component. A row without an id has no component and is kept. Other columns play no part.
     """
+    small_batches(docs.sparkSession)
     signed = written(signatures(docs), "signatures")
     classes = written(signed.filter("set_key is not null and doc_id is not null").groupBy("set_key")
                       .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")), "classes")
     sets = written(signed.join(classes, ["set_key", "doc_id"], "left_semi").dropDuplicates(["doc_id"]), "sets")
     banded = sets.select("doc_id", F.explode("bands").alias("band"))
-    sets = sets.select("doc_id", "n_shingles", "sketch")
-
-    first = _first_links(sets, banded)
-    links = written(confirm_pairs(first, docs), "links")
-    known = written(connected_components(links), "components")
-    further = _further_links(sets, banded, known, first)
-    if not further.isEmpty():
-        links = links.unionByName(written(confirm_pairs(further, docs), "links"))
+    shared = written(banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"), "bands")
+    met = written(banded.join(shared, "band"), "band-members")
+    sets = sets.select("doc_id", "n_shingles", "sketch", "parity")
+
+    central = met.groupBy("doc_id").agg(F.sum("members").alias("meets"))
+    members = written(met.join(central, "doc_id").select("band", "doc_id", "meets", F.col("doc_id").alias("component")),
+                      "band-members")
+    met, links = members.drop("component"), None
+    for turn in range(HUB_TURNS + 1):
+        pairs = _hub_links(sets, members, turn) if turn < HUB_TURNS else _other_links(sets, members)
+        found = written(confirm_pairs(pairs, docs), "links")
+        links = found if links is None else links.unionByName(found)
         known = written(connected_components(links), "components")
+        if turn < HUB_TURNS:
+            members = _apart(met, known)
 
     moved = written(classes.join(known, classes.doc_id == known.node, "left")
                     .withColumn("component_id", F.coalesce("component", "doc_id"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 from tripledger.llm.components import roots_of
-from tripledger.llm.storage import written
+from tripledger.llm.storage import small_batches, written
 
 _QUOTE = re.compile(r"(?:\s?>)+")
 _RUN = T.StructType().add("level", T.IntegerType()).add("key", T.LongType())
@@ -105,6 +105,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     and empty texts. Of rows that repeat an id, the one with the smallest text stands for all;
     rows without an id are left out, as nothing can refer to them. Other columns play no part.
     """
+    small_batches(messages.sparkSession)
     rows = messages.filter("message_id is not null").groupBy(F.col("message_id").cast("long").alias("message_id"))
     parsed = written(rows.agg(F.min("text").alias("raw")).select("message_id", _parsed("raw").alias("m"))
                      .select("message_id", "m.*"), "messages")

@@ -24,3 +24,11 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     path = shared_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches of a few megabytes, whatever their lengths.
+
+    The default batch of 64 MB is held several times over as Python objects by every worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tripledger.llm.storage import small_batches
+
 SPACE = "▁"
 MAX_TOKENS = 4096
 # Distinct words whose counts a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 # Longer words are rare and not worth remembering.
 REMEMBERED_LENGTH = 40
 
@@ -105,6 +107,8 @@ def count_tokens(docs: DataFrame, model_path: str, max_tokens: int = MAX_TOKENS)
     be readable on every executor. Missing and empty texts have no tokens. Repeated rows each
     get their count; other columns play no part.
     """
+    small_batches(docs.sparkSession)
+
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = piece_counter(model_path)

@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripledger.llm.storage import shared_folder, written
+from tripledger.llm.storage import shared_folder, small_batches, written
 from tripledger.llm.wavelet import BLOCK_BYTES, WaveletMatrix
 
 END_ID = 0
 FILE_TOKENS = 4_000_000
 # Distinct words whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 REMEMBERED_LENGTH = 40
 
 _MAGIC = b"TOKWM001"
@@ -153,6 +153,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str,
         if doc_ids:
             yield close()
 
+    small_batches(docs.sparkSession)
     ordered = (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id().cast("long")))
     files = written(ordered.mapInArrow(
