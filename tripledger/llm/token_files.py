@@ -35,6 +35,10 @@ REMEMBERED_LENGTH = 40
 _MAGIC = b"TOKWM001"
 _HEADER = struct.Struct("<8sQQQQQ")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
+_MARKS = ".,;:!?"
+# Byte-level vocabularies write printable Latin-1 bytes as they are and the rest from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_MAPPED = {byte: 0x100 + place for place, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 class TextEncoder:
@@ -50,8 +54,28 @@ class TextEncoder:
         self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                         and not before.get("add_prefix_space") and not parts.get("normalizer")
                         and not parts.get("truncation") and not parts.get("padding"))
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
+    def _merged(self, part: str) -> list[int]:
+        """The ids of text that the tokenizer would not split before merging."""
+        return [token.id for token in self.model.tokenize(part.encode().decode("latin-1").translate(_MAPPED))]
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """(word, ids) with a space before each word.
+
+        Latin words, with or without marks after them, go straight to the merging step.
+        """
+        others = []
+        for word in words:
+            bare = word.rstrip(_MARKS)
+            if bare.isalpha() and max(bare) < "\u0250":
+                ids = self._merged(" " + bare) + (self._merged(word[len(bare):]) if len(bare) < len(word) else [])
+                yield word, np.array(ids, dtype="<u4").tobytes()
+            else:
+                others.append(word)
+        yield from zip(others, self._encode([" " + word for word in others]))
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, dtype="<u4").tobytes()
                 for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -69,9 +93,8 @@ class TextEncoder:
         if len(known) + len(missing) > REMEMBERED_WORDS:
             known.clear()
             missing = list(set(words))
-        head, *found = self._encode([first, *(" " + word for word in missing)])
-        known.update(zip(missing, found))
-        ids = np.frombuffer(b"".join([head, *map(known.__getitem__, words)]), dtype="<u4")
+        known.update(self._encode_words(missing))
+        ids = np.frombuffer(b"".join([self._encode([first])[0], *map(known.__getitem__, words)]), dtype="<u4")
         for word in missing:
             if len(word) > REMEMBERED_LENGTH:
                 del known[word]
@@ -185,7 +208,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     [pa.array(file.doc_ids, pa.int64()), pa.array(starts + start),
                      pa.array(file.ends - starts), pa.array(sums, pa.int64())], schema=schema)
 
-    spread = files.select("path", "start").repartition("path")
+    # A fixed number of partitions: the list is tiny, the files behind it are not.
+    spread = files.select("path", "start").repartition(max(1, files.count()))
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
