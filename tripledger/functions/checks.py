@@ -210,7 +210,7 @@ def event_id(source_sha256: Column, row_number: Column, prefix: str) -> Column:
     """
     lowered = F.lower(source_sha256)
     return (
-        F.when(lowered.isNull() | ~lowered.rlike(r"^[0-9a-f]{64}$"),
+        F.when(lowered.isNull() | ~lowered.rlike(r"^[0-9a-f]{64}\z"),
                F.raise_error(F.lit("source hash must be 64 hexadecimal characters")).cast("string"))
         .when(row_number.isNull() | (row_number < 0),
               F.raise_error(F.lit("source row number must be a non-negative integer")).cast("string"))
@@ -220,4 +220,4 @@ def event_id(source_sha256: Column, row_number: Column, prefix: str) -> Column:
 
 def is_lower_hex_sha256(value: Column) -> Column:
     """True for exactly 64 lower-case hexadecimal characters."""
-    return F.coalesce(value.rlike(r"^[0-9a-f]{64}$"), F.lit(False))
+    return F.coalesce(value.rlike(r"^[0-9a-f]{64}\z"), F.lit(False))

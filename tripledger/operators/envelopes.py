@@ -25,9 +25,9 @@ _ALTERNATION = "|".join(_KEYS)
 _OTHER_SPELLING = rf'"(?!(?:{_ALTERNATION})"\s*:)(?i:{_ALTERNATION})"\s*:'
 _STRING_KEYS = [k for k, _, t in schemas.TRIP_FIELDS + schemas.REJECTION_FIELDS if t.typeName() == "string"]
 _STRING_KEYS = tuple(dict.fromkeys(["schema_version", "kind"] + [k for k in _STRING_KEYS if not k.endswith("At")]))
-# A text field holding a number, boolean, array or object: a type error, as in a strict decoder.
+# A field of that name holding a number, boolean, array or object. Where it stands is checked next.
 _MISTYPED_TEXT = rf'"(?i:{"|".join(_STRING_KEYS)})"\s*:\s*[-0-9tf\[{{]'
-_RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+_RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
@@ -46,6 +46,27 @@ def _rfc3339(text: Column) -> Column:
     return F.when(text.rlike(_RFC3339), text.try_cast("timestamp"))
 
 
+def _mistyped(text: Column) -> Column:
+    """A text field of the envelope holds another type: a type error, as in a strict decoder.
+
+    Unknown objects may use the same names, so the types are looked up by place, and only for
+    records that the cheap pattern points out.
+    """
+    parsed = F.try_parse_json(text)
+    paths = ["$.schema_version", "$.kind"] + [
+        f"$.{body}.{key}" for body, fields in (("trip", schemas.TRIP_FIELDS), ("rejection", schemas.REJECTION_FIELDS))
+        for key, _, kind in fields if kind.typeName() == "string" and not key.endswith("At")]
+    kinds = F.array(*(F.schema_of_variant(F.try_variant_get(parsed, path, "variant")) for path in paths))
+    wrong = F.exists(kinds, lambda kind: F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False)))
+    return F.when(text.rlike(_MISTYPED_TEXT), parsed.isNull() | wrong).otherwise(False)
+
+
+def _single_value(text: Column) -> Column:
+    """Nothing follows the JSON value: it still parses as a member of a larger object."""
+    member = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    return F.coalesce(F.from_json(member, "complete boolean")["complete"], F.lit(False))
+
+
 def parse_envelopes(records: DataFrame) -> DataFrame:
     """Add ``env`` (parsed envelope with times as instants) and ``decode_failed``."""
     staged = records.withColumn("_text", canonical_keys(F.col("value").cast("string")))
@@ -56,7 +77,7 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     negative_row = (F.coalesce(trip["SourceRowNumber"], F.lit(0)) < 0) | (
         F.coalesce(F.col("_env.rejection.SourceRowNumber"), F.lit(0)) < 0)
     failed = (F.col("value").isNull() | F.col("_env").isNull() | F.col("_env._corrupt_record").isNotNull()
-              | ~F.col("_text").rlike(r"^\s*\{") | F.col("_text").rlike(_MISTYPED_TEXT)
+              | ~F.col("_text").rlike(r"^\s*\{") | _mistyped(F.col("_text")) | ~_single_value(F.col("_text"))
               | bad_time | negative_row)
     return staged.select(
         *[F.col(c) for c in records.columns],

@@ -31,18 +31,18 @@ RUN_NOT_RUNNABLE, SOURCE_MISMATCH = "RUN_NOT_RUNNABLE", "SOURCE_MISMATCH"
 CLAIM, RETRY, GATE_FAILED = "CLAIM", "RETRY", "GATE_FAILED"
 
 FAILURE_REASONS = {
-    envelopes.DECODE: "envelope is not decodable JSON of the expected types",
-    envelopes.UNSUPPORTED_VERSION: "unsupported schema_version",
-    envelopes.WRONG_BODY: "envelope body does not match its kind",
-    envelopes.UNKNOWN_KIND: "unsupported event kind",
-    envelopes.MISSING_TRIP: "TRIP envelope without a trip body",
-    IDS: "dataset ID, run ID, and lowercase hexadecimal event ID are required",
-    SOURCE_HASH: "lowercase hexadecimal source SHA-256 is required",
-    TIMES: "event timestamps are invalid",
-    ZONE_OR_DISTANCE: "event zone or distance is invalid",
-    REJECTION_FIELDS: "rejection reason and validation policy version are required",
-    RUN_NOT_RUNNABLE: "run is not running for this dataset",
-    SOURCE_MISMATCH: "trip source hash does not match the dataset",
+    envelopes.DECODE: "the record is no JSON object with the fields and types of an envelope",
+    envelopes.UNSUPPORTED_VERSION: "this consumer reads another envelope version",
+    envelopes.WRONG_BODY: "the kind announces one body and the envelope holds another, both or none",
+    envelopes.UNKNOWN_KIND: "the kind is neither a trip nor a rejection",
+    envelopes.MISSING_TRIP: "the envelope announces a trip and holds none",
+    IDS: "a dataset, a run or a well-formed event id is missing",
+    SOURCE_HASH: "the trip does not name the hash of its source file",
+    TIMES: "the trip lacks a time or ends before it begins",
+    ZONE_OR_DISTANCE: "the trip has no positive pickup zone or a negative distance",
+    REJECTION_FIELDS: "the rejection names no reason or no policy of this ledger",
+    RUN_NOT_RUNNABLE: "no open run of this dataset has the record's run id",
+    SOURCE_MISMATCH: "the trip comes from another file than its dataset",
 }
 
 POSITION = ("topic", "partition", "offset")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripledger import config
 from tripledger.functions import checks
+from tripledger.operators.joins import small_dimension
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 PU_ZONE, DO_ZONE = "PULocationID", "DOLocationID"
@@ -43,7 +44,7 @@ def with_amount_checks(rows: DataFrame) -> DataFrame:
 
 
 def _approved(zones: DataFrame, alias: str) -> DataFrame:
-    return F.broadcast(zones.select(F.col("zone_id").cast("bigint").alias(alias)).distinct())
+    return small_dimension(zones.select(F.col("zone_id").cast("bigint").alias(alias)).distinct())
 
 
 def _with_zone_checks(rows: DataFrame, zones: DataFrame) -> DataFrame:

@@ -13,41 +13,43 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripledger import config
+from tripledger.operators.joins import small_dimension
 
-# Rules are broadcast to every task that evaluates trips.
-MAX_RULES = 100_000
+# Up to so many enabled rules are broadcast to every task; more are met by a shuffle join.
+MAX_BROADCAST_RULES = 100_000
+_MAX_LONG = (1 << 63) - 1
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-class RuleTableError(ValueError):
-    """The rule table is too large to be evaluated as a broadcast dimension."""
-
-
 def _is_number(schema_text: Column) -> Column:
     return schema_text.isin(*_NUMBER_TYPES) | schema_text.startswith("DECIMAL")
 
 
+def _truncated(number: Column) -> Column:
+    """A JSON number as a bigint, toward zero; numbers beyond its range give its nearest end."""
+    wide = F.try_variant_get(number, "$", "double")
+    return (F.when(wide >= float(_MAX_LONG), F.lit(_MAX_LONG)).when(wide <= -float(_MAX_LONG), F.lit(-_MAX_LONG))
+            .when(wide == F.floor(wide), F.coalesce(F.try_variant_get(number, "$", "bigint"), wide.try_cast("bigint")))
+            .otherwise(wide.try_cast("bigint")))
+
+
 def rule_threshold(kind: Column, parameters: Column) -> Column:
     """The threshold of a rule of ``kind`` from its JSON parameters, or the kind's default."""
     parsed = F.try_parse_json(parameters)
     result = None
     for rule_kind, (key, default) in config.RULE_PARAMETERS.items():
         field = F.try_variant_get(parsed, f"$.{key}", "variant")
-        number = F.when(_is_number(F.schema_of_variant(field)),
-                        F.try_variant_get(field, "$", "decimal(38,6)").try_cast("bigint"))
+        number = F.when(_is_number(F.schema_of_variant(field)), _truncated(field))
         value = F.coalesce(number, F.lit(default).cast("bigint"))
         result = F.when(kind == rule_kind, value) if result is None else result.when(kind == rule_kind, value)
     return result
 
 
 def enabled_rules(rules: DataFrame) -> DataFrame:
-    """Enabled rule versions with their threshold, checked small enough to broadcast."""
+    """Enabled rule versions with their threshold, broadcast when they are few enough."""
     enabled = rules.filter(F.col("enabled") & F.col("kind").isin(*config.RULE_PARAMETERS)).select(
         "rule_id", "rule_version", "kind", rule_threshold(F.col("kind"), F.col("parameters")).alias("threshold"))
-    count = enabled.limit(MAX_RULES + 1).count()
-    if count > MAX_RULES:
-        raise RuleTableError(f"more than {MAX_RULES} enabled rules")
-    return F.broadcast(enabled)
+    return small_dimension(enabled, MAX_BROADCAST_RULES)
 
 
 def duration_seconds(pickup: Column, dropoff: Column) -> Column:
@@ -78,8 +80,8 @@ def alert_id(event_id: Column, rule_id: Column, rule_version: Column) -> Column:
 def evaluate_rules(trips: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per trip and matching enabled rule version, with alert id and JSON reason.
 
-    Each trip meets the rules of each kind through a broadcast equi-join on the kind; only
-    matches leave the join.
+    Each trip meets the rules of each kind through an equi-join on the kind; only matches leave
+    the join.
     """
     seconds = duration_seconds(F.col("pickup_at"), F.col("dropoff_at"))
     kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), metric.alias("metric")) for kind, metric in (
@@ -110,6 +112,8 @@ RULE_CHANGE_RESULT = T.StructType([
     # The rule row written (OK creations and status changes), for the updated table.
     T.StructField("kind", T.StringType()), T.StructField("parameters", T.StringType()),
     T.StructField("created_at", T.TimestampType()),
+    # The change's place in the order of application within its rule.
+    T.StructField("step", T.LongType()),
 ])
 
 
@@ -135,11 +139,12 @@ def _apply_changes_of_one_rule(rules: pd.DataFrame, changes: pd.DataFrame) -> pd
     """Fold one rule id's changes in request order over its existing versions."""
     versions = {int(v): bool(e) for v, e in zip(rules["rule_version"], rules["enabled"])}
     out = []
-    for change in changes.sort_values(["requested_at", "change_id"]).itertuples(index=False):
+    ordered = changes.sort_values(["requested_at", "change_id"])
+    for step, change in enumerate(ordered.itertuples(index=False)):
         rule_id = change.rule_id
         version = None if pd.isna(change.rule_version) else int(change.rule_version)
         row = dict(change_id=int(change.change_id), verdict="OK", rule_id=rule_id, rule_version=None,
-                   enabled_after=None, kind=None, parameters=None, created_at=None)
+                   enabled_after=None, kind=None, parameters=None, created_at=None, step=step)
         if change.action == "CREATE":
             kind = None if change.kind is None or pd.isna(change.kind) else str(change.kind).upper()
             params = None if change.parameters is None or pd.isna(change.parameters) else str(change.parameters)
@@ -192,7 +197,7 @@ def updated_rules(rules: DataFrame, results: DataFrame) -> DataFrame:
     created = ok.filter(F.col("kind").isNotNull()).select(
         "rule_id", "rule_version", "kind", "parameters", F.col("enabled_after").alias("enabled"), "created_at")
     last_status = ok.groupBy("rule_id", "rule_version").agg(
-        F.max_by("enabled_after", "change_id").alias("_enabled"))
+        F.max_by("enabled_after", "step").alias("_enabled"))
     table = rules.select("rule_id", "rule_version", "kind", "parameters", "enabled", "created_at").unionByName(created)
     return (table.join(last_status, ["rule_id", "rule_version"], "left")
             .withColumn("enabled", F.coalesce(F.col("_enabled"), F.col("enabled"))).drop("_enabled"))

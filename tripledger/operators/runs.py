@@ -22,6 +22,8 @@ RESULT = T.StructType([
     T.StructField("dataset_id", T.StringType()), T.StructField("started_at", T.TimestampType()),
     T.StructField("finished_at", T.TimestampType()), T.StructField("created_at", T.TimestampType()),
     T.StructField("frozen", T.BooleanType()),
+    # The request's place in the order of application within its run.
+    T.StructField("step", T.LongType()),
 ])
 _MOVES = {
     ("START", config.CREATED): config.RUNNING,
@@ -43,7 +45,8 @@ def _fold(run: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
         state, dataset = first["state"], first["dataset_id"]
         started, finished, created = _none(first["started_at"]), _none(first["finished_at"]), first["created_at"]
     out = []
-    for request in requests.sort_values(["requested_at", "request_id"]).itertuples(index=False):
+    ordered = requests.sort_values(["requested_at", "request_id"])
+    for step, request in enumerate(ordered.itertuples(index=False)):
         verdict, frozen = "OK", False
         if request.action == "CREATE":
             if not bool(request.dataset_exists):
@@ -71,7 +74,7 @@ def _fold(run: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
                 state = target
         out.append(dict(request_id=int(request.request_id), run_id=request.run_id, verdict=verdict,
                         state_after=state, dataset_id=dataset, started_at=started, finished_at=finished,
-                        created_at=created, frozen=frozen))
+                        created_at=created, frozen=frozen, step=step))
     return pd.DataFrame(out, columns=[f.name for f in RESULT.fields])
 
 
@@ -97,10 +100,13 @@ def apply_run_transitions(runs: DataFrame, requests: DataFrame, datasets: DataFr
 
 
 def updated_runs(runs: DataFrame, results: DataFrame, counters: DataFrame) -> DataFrame:
-    """The runs table after the requests: last state per run, frozen counters on completion."""
-    last = results.filter(F.col("state_after").isNotNull()).groupBy("run_id").agg(
+    """The runs table after the requests: last state per run, frozen counters on completion.
+
+    Only accepted requests count, so a refused one leaves a run and its counters as they are.
+    """
+    last = results.filter(F.col("verdict") == "OK").groupBy("run_id").agg(
         F.max_by(F.struct("dataset_id", "state_after", "started_at", "finished_at", "created_at", "frozen"),
-                 "request_id").alias("_l"))
+                 "step").alias("_l"))
     changed = last.join(counters.drop("dataset_id", "state"), "run_id", "left").select(
         F.col("run_id").alias("id"), "_l.dataset_id", F.col("_l.state_after").alias("state"), "_l.started_at",
         "_l.finished_at",

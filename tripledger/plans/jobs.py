@@ -130,3 +130,18 @@ def publish_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "publish")
     return publish_files(spark, [tables.table_path(data_dir, tables.TRIP_RECORDS)],
                          tables.table_path(data_dir, tables.ZONE_LOOKUP), store.path("log"))
+
+
+def zone_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's share of its dataset's trips, per hour and in all, to find zones that dominate."""
+    store = new_store(spark, "zone-skew")
+    store.write("hourly", log.hourly_zone_stats(spark, data_dir).select(
+        "dataset_id", "pickup_zone_id", "pickup_hour_utc", "trip_count"), "report")
+    hourly = store.read_batch("hourly", "report")
+    total = lambda name, *keys: hourly.groupBy(*keys).agg(F.sum("trip_count").alias(name))
+    return (hourly.join(total("in_hour", "dataset_id", "pickup_hour_utc"), ["dataset_id", "pickup_hour_utc"])
+            .join(total("in_zone", "dataset_id", "pickup_zone_id"), ["dataset_id", "pickup_zone_id"])
+            .join(total("in_all", "dataset_id"), "dataset_id")
+            .select("dataset_id", "pickup_zone_id", "pickup_hour_utc", "trip_count",
+                    (F.col("trip_count") / F.col("in_hour")).alias("hour_share"),
+                    (F.col("in_zone") / F.col("in_all")).alias("zone_share")))

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripledger import config
 from tripledger.operators import normalize as norm
 from tripledger.operators import stats
+from tripledger.operators.joins import small_dimension
 from tripledger.sources import tables, trip_files, zone_lookup
 
 RAW_TABLES = (tables.TRIP_RECORDS, tables.TRIP_RECORDS_TEXT)
@@ -29,6 +30,12 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_lookup.load_zone_lookup(spark, tables.table_path(data_dir, tables.ZONE_LOOKUP))
 
 
+def _wall_time(instant: Column, time_zone: str) -> Column:
+    """The wall-clock time of an instant in ``time_zone``, whatever the session's zone."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), F.timestamp_add(
+        "MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")))
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -97,19 +104,39 @@ def accepted_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspect_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file: total, accepted and rejected rows, and rows per rejection reason."""
-    normalized = normalize_trips(spark, data_dir)
-    per_reason = normalized.filter(F.col("reason_code").isNotNull()).groupBy("source_sha256", "reason_code").agg(
-        F.count(F.lit(1)).alias("n"))
-    reasons = per_reason.groupBy("source_sha256").agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("reason_code", "n")))).alias("reason_counts"))
-    totals = normalized.groupBy("source_sha256").agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("reason_code").isNull()).alias("accepted_rows"),
-        F.count_if(F.col("reason_code").isNotNull()).alias("rejected_rows"))
-    empty = F.create_map().cast("map<string,bigint>")
-    return totals.join(reasons, "source_sha256", "left").select(
-        "source_sha256", "total_rows", "accepted_rows", "rejected_rows",
-        F.coalesce(F.col("reason_counts"), empty).alias("reason_counts"))
+    # One row per file and reason is left after the first step, so every row is normalized once.
+    counts = normalize_trips(spark, data_dir).groupBy("source_sha256", "reason_code").agg(F.count(F.lit(1)).alias("n"))
+    reason, n = F.col("reason_code"), F.col("n")
+    reasons = F.collect_list(F.when(reason.isNotNull(), F.struct("reason_code", "n")))
+    return counts.groupBy("source_sha256").agg(
+        F.sum("n").alias("total_rows"), F.coalesce(F.sum(F.when(reason.isNull(), n)), F.lit(0)).alias("accepted_rows"),
+        F.coalesce(F.sum(F.when(reason.isNotNull(), n)), F.lit(0)).alias("rejected_rows"),
+        F.map_from_entries(F.sort_array(reasons)).alias("reason_counts"))
+
+
+def _local_day(rows: DataFrame, time_zone: str) -> Column:
+    """The calendar date in ``time_zone`` of a raw row's pickup, or else of its dropoff."""
+    days = []
+    for name in ("tpep_pickup_datetime", "tpep_dropoff_datetime"):
+        kind = rows.schema[name].dataType.typeName()
+        if kind == "timestamp_ntz":
+            days.append(F.to_date(name))
+        elif kind == "timestamp":
+            days.append(F.to_date(_wall_time(F.col(name), time_zone)))
+    return F.coalesce(*days, F.lit(None).cast("date"))
+
+
+def rejection_trend(spark: SparkSession, data_dir: str, time_zone: str = config.SOURCE_TIME_ZONE) -> DataFrame:
+    """Rejected rows per local day and reason over all trip files, with their share of the day's rows."""
+    approved, files = zones(spark, data_dir), []
+    for table in (*RAW_TABLES, *tables.MONTHLY_TRIP_RECORDS):
+        rows = raw_rows(spark, data_dir, table)
+        files.append(norm.normalize_trips(rows.withColumn("day", _local_day(rows, time_zone)), approved, keep=("day",))
+                     .groupBy("day", "reason_code").agg(F.count(F.lit(1)).alias("n")))
+    counts = _union(files).groupBy("day", "reason_code").agg(F.sum("n").alias("rejections"))
+    # One row per day and reason is left, so a day's window is short.
+    trend = counts.withColumn("source_rows", F.sum("rejections").over(Window.partitionBy("day")))
+    return trend.filter("reason_code is not null").withColumn("share", F.col("rejections") / F.col("source_rows"))
 
 
 def source_hourly_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,15 +145,14 @@ def source_hourly_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    boroughs = F.broadcast(zones(spark, data_dir).select(F.col("zone_id").alias("pickup_zone_id"), "borough"))
+    boroughs = small_dimension(zones(spark, data_dir).select(F.col("zone_id").alias("pickup_zone_id"), "borough"))
     return accepted_trips(spark, data_dir).join(boroughs, "pickup_zone_id", "left")
 
 
 def borough_daily_totals(spark: SparkSession, data_dir: str, time_zone: str = config.SOURCE_TIME_ZONE) -> DataFrame:
     """Accepted trips per pickup borough and local calendar day of pickup."""
     trips = _with_borough(spark, data_dir)
-    wall = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), F.timestamp_add(
-        "MICROSECOND", F.unix_micros("pickup_at"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")))
+    wall = _wall_time(F.col("pickup_at"), time_zone)
     return trips.groupBy("borough", F.to_date(wall).alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum("distance_milli_miles").alias("total_distance_milli_miles"),
@@ -208,7 +234,9 @@ def exact_percentiles(rows: DataFrame, group: str, value: str, quantiles: tuple[
 def approx_duration_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 20000) -> DataFrame:
     """Approximate p50, p90 and p99 trip durations in seconds per pickup zone."""
     trips = accepted_trips(spark, data_dir).withColumn("seconds", _duration_micros() / F.lit(1_000_000.0))
-    estimate = F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy)
+    # The estimate takes the element at rank ceil(n x p), counted from 1; the summary wants the
+    # next one when n x p is whole.
+    estimate = F.percentile_approx("seconds", [p + 1e-9 for p in (0.5, 0.9, 0.99)], accuracy)
     return trips.groupBy("pickup_zone_id").agg(F.count(F.lit(1)).alias("trips"), estimate.alias("_p")).select(
         "pickup_zone_id", "trips", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"),
         F.col("_p")[2].alias("p99"))

@@ -1,8 +1,8 @@
 """Stored tables written batch by batch, idempotently, without a transactional table format.
 
 Every table is Parquet partitioned by ``batch``, the key of the batch that wrote the rows. A
-batch overwrites only its own partition (dynamic partition overwrite), so re-running a batch
-after a crash rewrites the same rows instead of adding them again. A batch compares itself
+batch overwrites its own partition's folder and no other, also when it has no rows, so re-running
+a batch after a crash replaces its rows instead of adding to them. A batch compares itself
 only with the other partitions, which hold the earlier batches.
 
 Limits: one writer per table set at a time, and a reader may see a batch while it is being
@@ -11,6 +11,9 @@ replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,17 +34,28 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _folder(self, table: str, batch: str) -> str:
+        return f"{self.path(table)}/{BATCH}={quote(batch, safe='')}"
+
     def exists(self, table: str) -> bool:
+        return self._has(self.path(table))
+
+    def _has(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hadoop_path)
 
     def write(self, table: str, rows: DataFrame, batch: str) -> None:
         """Replace this batch's partition of ``table`` with ``rows``."""
         self._schemas[table] = rows.schema
-        (rows.withColumn(BATCH, F.lit(batch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.path(table)))
+        rows.drop(BATCH).write.mode("overwrite").parquet(self._folder(table, batch))
+
+    def kept(self, table: str, load: Callable[[], DataFrame], batch: str) -> DataFrame:
+        """What ``load`` gave when this batch first ran, so that a retry decides by the same rows."""
+        if not self._has(f"{self._folder(table, batch)}/_SUCCESS"):
+            self.write(table, load(), batch)
+        return self.spark.read.parquet(self._folder(table, batch))
 
     def _scan(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         schema = schema or self._schemas.get(table)

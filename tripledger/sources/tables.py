@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TRIP_RECORDS = "trip_records"
 TRIP_RECORDS_TEXT = "trip_records_text"
+MONTHLY_TRIP_RECORDS = ("trip_records_jan", "trip_records_feb", "trip_records_mar")
 ZONE_LOOKUP = "zone_lookup"
 EVENT_LOG = "event_log"
 DATASETS = "datasets"

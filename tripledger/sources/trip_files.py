@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +16,9 @@ from tripledger.sources import tables
 
 # Above this many files the fingerprint table is joined without a broadcast.
 MAX_BROADCAST_FILES = 100_000
+# Larger files are hashed in chunks.
+MAX_WHOLE_BYTES = 256 << 20
+CHUNK_BYTES = 8 << 20
 
 
 class MissingColumnsError(ValueError):
@@ -23,6 +29,19 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def check_columns(spark: SparkSession, files: Sequence[str],
+                  required: Sequence[str] = config.REQUIRED_TRIP_COLUMNS) -> None:
+    """Fail if any of the files lacks a required column, naming the files.
+
+    A scan takes the schema of one file and reads columns that others lack as nulls. Only the
+    files' footers are read here.
+    """
+    faults = [f"{file}: {', '.join(missing)}" for file in files
+              if (missing := sorted(set(required) - set(spark.read.parquet(file).columns)))]
+    if faults:
+        raise MissingColumnsError("missing columns: " + "; ".join(faults))
+
+
 def scan_trip_source(spark: SparkSession, paths: str | Sequence[str],
                      required: Sequence[str] = config.REQUIRED_TRIP_COLUMNS) -> DataFrame:
     """The required columns of raw trip files, with each row's file and 0-based position.
@@ -33,9 +52,10 @@ def scan_trip_source(spark: SparkSession, paths: str | Sequence[str],
     row is read, with the sorted list of missing columns.
     """
     raw = spark.read.parquet(*_paths(paths))
-    missing = sorted(set(required) - set(raw.columns))
-    if missing:
+    if missing := sorted(set(required) - set(raw.columns)):
         raise MissingColumnsError("missing columns: " + ", ".join(missing))
+    if len(files := raw.inputFiles()) > 1:
+        check_columns(spark, files, required)
     return raw.select(
         F.col("_metadata.file_path").alias("source_path"),
         F.col("_metadata.row_index").cast("bigint").alias("source_row_number"),
@@ -46,16 +66,33 @@ def scan_trip_source(spark: SparkSession, paths: str | Sequence[str],
 def fingerprint_sources(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per file: path as the scan reports it, file name, byte size and SHA-256.
 
-    Each file is read whole by one task (the binary file source caps a file at 2 GiB), so
-    hashing runs in parallel over files.
+    Hashing runs in parallel over files. A row can't hold the bytes of a very large file, so those
+    are read by one task each in chunks; ``pyarrow`` must know their file system.
     """
     files = spark.read.format("binaryFile").load(_paths(paths))
-    return files.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("filename"),
-        F.col("length").cast("bigint").alias("size_bytes"),
-        F.sha2(F.col("content"), 256).alias("source_sha256"),
-    )
+    identity = (F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("filename"),
+                F.col("length").cast("bigint").alias("size_bytes"))
+    large = files.filter(F.col("length") > MAX_WHOLE_BYTES).select(*identity)
+    # The filter reaches the source, so the content of large files is never loaded.
+    hashed = files.filter(F.col("length") <= MAX_WHOLE_BYTES).select(
+        *identity, F.sha2(F.col("content"), 256).alias("source_sha256"))
+    if large.isEmpty():
+        return hashed
+    return hashed.unionByName(large.repartition("path").mapInPandas(
+        _hash_in_chunks, "path string, filename string, size_bytes bigint, source_sha256 string"))
+
+
+def _hash_in_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digest(path: str) -> str:
+        system, name = fs.FileSystem.from_uri(path)
+        found = hashlib.sha256()
+        with system.open_input_stream(name) as content:
+            while chunk := content.read(CHUNK_BYTES):
+                found.update(chunk)
+        return found.hexdigest()
+
+    for batch in batches:
+        yield batch.assign(source_sha256=batch["path"].map(digest).astype("object"))
 
 
 def with_source_hash(spark: SparkSession, rows: DataFrame, paths: str | Sequence[str]) -> DataFrame:

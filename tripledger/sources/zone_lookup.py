@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 REQUIRED_HEADERS = ("LocationID", "Borough", "Zone", "service_zone")
 
-# The lookup is broadcast to every task; refuse one that is not a small dimension.
-MAX_ZONES = 1_000_000
-
 
 class ZoneLookupError(ValueError):
     """The lookup file is missing, changed, or malformed."""
@@ -62,8 +59,6 @@ def load_zone_lookup(spark: SparkSession, path: str, allowed_sha256: Iterable[st
     ).first()
     if stats.rows == 0:
         raise ZoneLookupError("zone lookup has no rows")
-    if stats.rows > MAX_ZONES:
-        raise ZoneLookupError(f"zone lookup has {stats.rows} rows, more than {MAX_ZONES}")
     if stats.bad:
         raise ZoneLookupError(f"zone lookup has {stats.bad} ids that are not integers of at least 1")
     if stats.distinct != stats.rows:
