@@ -24,6 +24,8 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 DISCOVERED = "id"
+# A sign that every match holds; most texts lack it and need no search.
+SIGNS = {"email": "@", "phone": "+"}
 KINDS = [*FORMATS, DISCOVERED]
 
 # Any word with a digit may be an identifier.
@@ -37,6 +39,11 @@ MIN_SCORE = 0.5
 PASSES = 4
 
 
+def _may_hold(kind: str) -> Column:
+    """Whether ``text`` has the sign, or else a digit, that every match of the kind holds."""
+    return F.col("text").contains(SIGNS[kind]) if kind in SIGNS else F.col("text").rlike("[0-9]")
+
+
 def _valid(kind: str, match: Column) -> Column:
     """Whether a match of the kind's format is one."""
     if kind == "ip":
@@ -61,15 +68,15 @@ def running_sums(numbers: Column, block: int = 256) -> Column:
     return F.flatten(F.zip_with(blocks, F.slice(before, 1, F.size(blocks)), sums))
 
 
-def _with_matches(rows: DataFrame, text: str, kind: str, pattern: str) -> DataFrame:
+def _with_matches(rows: DataFrame, kind: str, pattern: str) -> DataFrame:
     """Adds column ``kind``: array of (start, rank, end, value, word) for each match in ``text``.
 
     ``word`` is the last word before the match, in lower case, if nothing but signs is between.
     """
-    found = F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0))
-    rows = rows.withColumn("_values", found)
+    found = F.regexp_extract_all(F.col("text"), F.lit(pattern), F.lit(0))
+    rows = rows.withColumn("_values", F.when(_may_hold(kind), found).otherwise(F.array().cast("array<string>")))
     rows = rows.withColumn("_gaps", F.when(F.size("_values") > 0, F.slice(
-        F.split(F.col(text), pattern, -1), 1, F.size("_values"))))
+        F.split(F.col("text"), pattern, -1), 1, F.size("_values"))))
     rows = rows.withColumn("_ends", F.when(F.size("_values") > 0, running_sums(F.zip_with(
         "_gaps", "_values", lambda gap, value: F.char_length(gap) + F.char_length(value)))))
     word = lambda gap: F.lower(F.regexp_extract(F.right(gap, F.lit(_CONTEXT)), _WORD_BEFORE, 1))
@@ -79,21 +86,19 @@ def _with_matches(rows: DataFrame, text: str, kind: str, pattern: str) -> DataFr
     return rows.withColumn(kind, F.filter(matches, lambda m: _valid(kind, m["value"]))).drop("_values", "_gaps", "_ends")
 
 
-def replaced(text: Column, pattern: str, keep: Callable[[Column], Column], new: Callable[[Column], Column]) -> Column:
-    """``text`` with ``new(match)`` for each match of ``pattern`` that ``keep(match)`` does not spare."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    # The text after the last match has none of its own.
-    parts = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, match: F.concat(
-        gap, F.when(match.isNull(), "").when(keep(match), match).otherwise(new(match))))
-    return F.when(text.rlike(pattern), F.array_join(parts, "")).otherwise(text)
+def _replace(rows: DataFrame, pattern: str, where: Column, keep: Callable[[Column], Column],
+             new: Callable[[Column], Column]) -> DataFrame:
+    """``rows`` with ``new(match)`` in ``text`` for each match that ``keep(match)`` does not spare.
 
-
-def _masked(text: Column) -> Column:
-    """The text with known formats blanked out, at its old length."""
-    for kind, pattern in FORMATS.items():
-        text = replaced(text, pattern, lambda match, kind=kind: ~_valid(kind, match),
-                        lambda match: F.repeat(F.lit(_MASK), F.char_length(match)))
-    return text
+    Only texts that fulfil ``where`` are taken apart. Each call is a projection of its own, so that
+    a text is never computed again for each of its uses in the next one.
+    """
+    text = F.col("text")
+    # The text after the last match has none of its own.
+    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                       lambda gap, match: F.concat(gap, F.when(match.isNull(), "").when(keep(match), match)
+                                                   .otherwise(new(match))))
+    return rows.withColumn("text", F.when(where, F.array_join(parts, "")).otherwise(text))
 
 
 def _row_key() -> Column:
@@ -105,10 +110,13 @@ def _scanned(docs: DataFrame) -> DataFrame:
     """(row_key, doc_id, base, candidates): matches of known formats, and other words with digits."""
     rows = docs.select(_row_key().alias("row_key"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     for kind, pattern in FORMATS.items():
-        rows = _with_matches(rows, "text", kind, pattern)
+        rows = _with_matches(rows, kind, pattern)
     rows = rows.withColumn("base", F.array_sort(F.flatten(F.array_compact(F.array(*FORMATS)))))
-    rows = rows.withColumn("text", F.when(F.size("base") > 0, _masked(F.col("text"))).otherwise(F.col("text")))
-    rows = _with_matches(rows, "text", DISCOVERED, _CANDIDATE)
+    # Blank out what the known formats have found, at its old length.
+    for kind, pattern in FORMATS.items():
+        rows = _replace(rows, pattern, F.size(kind) > 0, lambda match, kind=kind: ~_valid(kind, match),
+                        lambda match: F.repeat(F.lit(_MASK), F.char_length(match)))
+    rows = _with_matches(rows, DISCOVERED, _CANDIDATE)
     return rows.select("row_key", "doc_id", "base", F.col(DISCOVERED).alias("candidates"))
 
 
@@ -179,10 +187,9 @@ def redact(docs: DataFrame) -> DataFrame:
     found = _discovered(written(_scanned(docs), "personal-data"), docs)
     rows = (docs.select(F.struct("*").alias("document"), "text", _row_key().alias("row_key"))
             .join(found.select("row_key", F.transform("found", lambda s: s["value"]).alias("values")), "row_key", "left"))
-    text = replaced(F.col("text"), _CANDIDATE, lambda match: ~F.array_contains("values", match),
+    rows = _replace(rows, _CANDIDATE, F.col("values").isNotNull(), lambda match: ~F.array_contains("values", match),
                     lambda match: F.lit(f"[{DISCOVERED.upper()}]"))
-    text = F.when(F.col("values").isNotNull(), text).otherwise(F.col("text"))
     for kind, pattern in FORMATS.items():
-        text = replaced(text, pattern, lambda match, kind=kind: ~_valid(kind, match),
+        rows = _replace(rows, pattern, _may_hold(kind), lambda match, kind=kind: ~_valid(kind, match),
                         lambda match, kind=kind: F.lit(f"[{kind.upper()}]"))
-    return rows.withColumn("document", F.col("document").withField("text", text)).select("document.*")
+    return rows.withColumn("document", F.col("document").withField("text", F.col("text"))).select("document.*")
