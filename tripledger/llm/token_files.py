@@ -9,33 +9,38 @@ repeated leaves nothing wrong behind.
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripledger.llm.byte_bpe import SPLIT_PATTERN
 from tripledger.llm.storage import shared_folder, small_batches, written
 from tripledger.llm.wavelet import BLOCK_BYTES, WaveletMatrix
 
 END_ID = 0
 FILE_TOKENS = 4_000_000
 # Distinct words whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 40
 
 _MAGIC = b"TOKWM001"
 _HEADER = struct.Struct("<8sQQQQQ")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
-_MARKS = ".,;:!?"
+_LATIN_WORD = re.compile(r"[!-~\n\u00c0-\u024f]+").fullmatch
+_PARTS = regex.compile(SPLIT_PATTERN).findall
 # Byte-level vocabularies write printable Latin-1 bytes as they are and the rest from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _MAPPED = {byte: 0x100 + place for place, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
@@ -55,23 +60,24 @@ class TextEncoder:
                         and not before.get("add_prefix_space") and not parts.get("normalizer")
                         and not parts.get("truncation") and not parts.get("padding"))
         self.model = self.tokenizer.model
+        self.merged = lru_cache(REMEMBERED_WORDS)(self._merged)
         self.known: dict[str, bytes] = {}
 
-    def _merged(self, part: str) -> list[int]:
+    def _merged(self, part: str) -> bytes:
         """The ids of text that the tokenizer would not split before merging."""
-        return [token.id for token in self.model.tokenize(part.encode().decode("latin-1").translate(_MAPPED))]
+        letters = part.encode().decode("latin-1").translate(_MAPPED)
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
 
     def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """(word, ids) with a space before each word.
 
-        Latin words, with or without marks after them, go straight to the merging step.
+        Words of Latin letters and ASCII signs are split here and go straight to the merging step.
         """
         others = []
         for word in words:
-            bare = word.rstrip(_MARKS)
-            if bare.isalpha() and max(bare) < "\u0250":
-                ids = self._merged(" " + bare) + (self._merged(word[len(bare):]) if len(bare) < len(word) else [])
-                yield word, np.array(ids, dtype="<u4").tobytes()
+            if len(word) <= REMEMBERED_LENGTH and _LATIN_WORD(word):
+                parts = [" " + word] if word.isalpha() else _PARTS(" " + word)
+                yield word, b"".join(map(self.merged, parts))
             else:
                 others.append(word)
         yield from zip(others, self._encode([" " + word for word in others]))
@@ -103,6 +109,8 @@ class TextEncoder:
 
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
+    # Spark keeps every core busy already; threads of the library's own only get in each other's way.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(path)
 
 
