@@ -43,7 +43,41 @@ _LATIN_WORD = re.compile(r"[!-~\n\u00c0-\u024f]+").fullmatch
 _PARTS = regex.compile(SPLIT_PATTERN).findall
 # Byte-level vocabularies write printable Latin-1 bytes as they are and the rest from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_MAPPED = {byte: 0x100 + place for place, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
+_MAPPED = "".join(chr(byte if byte in _PRINTABLE else 0x100 + _OTHERS.index(byte)) for byte in range(256))
+
+
+class WordIds(dict):
+    """Ids of words with a space before each, worked out when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.merged = lru_cache(REMEMBERED_WORDS)(self._merged)
+
+    def _merged(self, part: str) -> bytes:
+        """The ids of text that the tokenizer would not split before merging."""
+        letters = part.encode().decode("latin-1").translate(_MAPPED)
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        """Words of Latin letters and ASCII signs are split here and go straight to the merging step."""
+        text = " " + word
+        if len(word) > REMEMBERED_LENGTH or not _LATIN_WORD(word):
+            ids = whole_ids(self.tokenizer, text)
+        elif word.isalpha():
+            ids = self.merged(text)
+        else:
+            ids = b"".join(map(self.merged, _PARTS(text)))
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+def whole_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
 
 class TextEncoder:
@@ -59,32 +93,7 @@ class TextEncoder:
         self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                         and not before.get("add_prefix_space") and not parts.get("normalizer")
                         and not parts.get("truncation") and not parts.get("padding"))
-        self.model = self.tokenizer.model
-        self.merged = lru_cache(REMEMBERED_WORDS)(self._merged)
-        self.known: dict[str, bytes] = {}
-
-    def _merged(self, part: str) -> bytes:
-        """The ids of text that the tokenizer would not split before merging."""
-        letters = part.encode().decode("latin-1").translate(_MAPPED)
-        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
-
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """(word, ids) with a space before each word.
-
-        Words of Latin letters and ASCII signs are split here and go straight to the merging step.
-        """
-        others = []
-        for word in words:
-            if len(word) <= REMEMBERED_LENGTH and _LATIN_WORD(word):
-                parts = [" " + word] if word.isalpha() else _PARTS(" " + word)
-                yield word, b"".join(map(self.merged, parts))
-            else:
-                others.append(word)
-        yield from zip(others, self._encode([" " + word for word in others]))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, dtype="<u4").tobytes()
-                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.known = WordIds(self.tokenizer)
 
     def _plain(self, text: str) -> bool:
         return (self.by_word and not _SPACE_AFTER_SPACE.search(text)
@@ -92,19 +101,10 @@ class TextEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         if not self._plain(text):
-            return np.frombuffer(self._encode([text])[0], dtype="<u4")
+            return np.frombuffer(whole_ids(self.tokenizer, text), dtype="<u4")
         first, *words = text.split(" ")
-        known = self.known
-        missing = [word for word in set(words) if word not in known]
-        if len(known) + len(missing) > REMEMBERED_WORDS:
-            known.clear()
-            missing = list(set(words))
-        known.update(self._encode_words(missing))
-        ids = np.frombuffer(b"".join([self._encode([first])[0], *map(known.__getitem__, words)]), dtype="<u4")
-        for word in missing:
-            if len(word) > REMEMBERED_LENGTH:
-                del known[word]
-        return ids
+        ids = [whole_ids(self.tokenizer, first), *map(self.known.__getitem__, words)]
+        return np.frombuffer(b"".join(ids), dtype="<u4")
 
 
 @lru_cache(maxsize=2)
