@@ -44,7 +44,7 @@ def test_every_match_within_the_budget_is_found(spark, monkeypatch):
             for i in range(60)] + [(1, "yes."), (2, "yes. no"), (3, None), (4, ""), (5, sentence(2000))]
     want = {(d, i) for d, text in docs for i, item in items.items()
             for a, b in [(dc.normalised(item), dc.normalised(text))]
-            if a and (a == b or len(a) >= dc.MIN_PIECE and plain_closest(a, b) <= dc.edit_budget(len(a)))}
+            if a and (a == b or len(a) >= 16 and plain_closest(a, b) <= len(a) // 10)}
     table = spark.createDataFrame([(d, t, 1) for d, t in docs], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     for block in (dc.BLOCK_CHARACTERS, 2000):
@@ -54,3 +54,19 @@ def test_every_match_within_the_budget_is_found(spark, monkeypatch):
     assert len(want) > 40
     assert dc.benchmark_matches(table, benchmark.limit(0)).count() == 0
     assert dc.benchmark_matches(table.limit(0), benchmark).count() == 0
+
+
+def test_a_tenth_of_the_characters_may_differ():
+    rnd = random.Random(5)
+    letters = lambda n: "".join(rnd.choices("abcdefghij", k=n))
+    for length in (16, 20, 31, 95, 233, 394):
+        for changes in (length // 10, length // 10 + 1):
+            item = letters(length)
+            changed = list(item)
+            for i in range(changes):
+                changed[(2 * i + 1) * length // (2 * changes)] = "z"
+            text = letters(300) + "".join(changed) + letters(300)
+            distance = plain_closest(item, text)
+            found = dc.ItemSearch([(7, item)]).search(text)
+            assert [(i, d) for i, d, _ in found] == ([(7, distance)] if distance <= length // 10 else [])
+            assert changes > length // 10 or found

@@ -1,8 +1,10 @@
 """Find benchmark items in documents, small edits included.
 
 An item with at most k edits, cut into k + 1 pieces, keeps at least one piece unchanged. All pieces
-are searched in one pass over each text, and around each hit Myers' bit-parallel algorithm gives
-the least edit distance between the item and any part of the text.
+are searched in one pass over each text. The pieces are short, so most hits are chance: each edit
+changes at most one of an item's bits of five characters, and a place that lacks more than k of them
+is passed over. At the others Myers' bit-parallel algorithm gives the least edit distance between
+the item and any part of the text.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 from tripledger.llm.storage import small_batches, written
 
 MAX_EDITS = 0.1
-# Shorter pieces are everyday phrases that hit everywhere.
-MIN_PIECE = 16
+# Shorter items are everyday phrases that stand everywhere.
+MIN_ITEM = 16
+BIT = 5
 # Characters of items that are searched in one pass over the documents.
 BLOCK_CHARACTERS = 2_000_000
 
@@ -30,8 +33,8 @@ def normalised(text: str | None) -> str:
 
 
 def edit_budget(length: int) -> int:
-    """Edits allowed in an item: a tenth of its length, with pieces that stay long enough."""
-    return max(0, min(int(length * MAX_EDITS), length // MIN_PIECE - 1))
+    """Edits allowed in an item: a tenth of its length."""
+    return int(length * MAX_EDITS)
 
 
 def pieces(item: str) -> list[tuple[int, str]]:
@@ -41,6 +44,16 @@ def pieces(item: str) -> list[tuple[int, str]]:
     return [(start, item[start:end]) for start, end in zip(cuts, cuts[1:])]
 
 
+def lacks(part: str, bits: list[str], most: int) -> bool:
+    """Whether more than ``most`` of the bits are not in a part of a text."""
+    for bit in bits:
+        if bit not in part:
+            most -= 1
+            if most < 0:
+                return True
+    return False
+
+
 def closest(item: str, text: str) -> tuple[int, int]:
     """(distance, end) of the part of ``text`` that is closest to ``item``."""
     places: dict[str, int] = {}
@@ -69,8 +82,9 @@ class ItemSearch:
         for item_id, item in items:
             self.items.setdefault(item, []).append(item_id)
         self.automaton, owners = ahocorasick.Automaton(), {}
+        self.bits = {item: [item[i:i + BIT] for i in range(0, len(item) - BIT + 1, BIT)] for item in self.items}
         for item in self.items:
-            if len(item) >= MIN_PIECE:
+            if len(item) >= MIN_ITEM:
                 for offset, piece in pieces(item):
                     owners.setdefault(piece, []).append((item, offset))
         for piece, found in owners.items():
@@ -101,11 +115,14 @@ class ItemSearch:
         text = normalised(text)
         best = {text: (0, len(text))} if text in self.items else {}
         for item, parts in self._windows(text).items():
+            budget = edit_budget(len(item))
             for start, end in parts:
                 part = text[start:end]
+                if lacks(part, self.bits[item], budget):
+                    continue
                 place = part.find(item)
                 distance, stop = (0, place + len(item)) if place >= 0 else closest(item, part)
-                if distance <= edit_budget(len(item)) and (item not in best or distance < best[item][0]):
+                if distance <= budget and (item not in best or distance < best[item][0]):
                     best[item] = distance, start + stop
                 if not distance:
                     break
