@@ -7,6 +7,8 @@ the same store and checkpoint, a job resumes instead of starting over.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators import consumers, stats
@@ -44,11 +46,20 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "alert_id", "event_id", "rule_id", "rule_version", "dataset_id", "payload")
 
 
-def stream_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per trip file landing in the data folder: its replay counters, replayed as a stream."""
-    store = new_store(spark, "stream-files")
-    source = tables.table_path(data_dir, tables.TRIP_RECORDS)
-    schema = trip_files.scan_schema(spark, source)
-    streaming.run_file_replay(spark, source, schema, tables.table_path(data_dir, tables.ZONE_LOOKUP), store,
-                              store.path("_checkpoint"))
+def stream_source_files(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Per trip file landing in the data folder: its replay counters, replayed as a stream.
+
+    A file stream has one schema, so the files of each physical schema are a stream of their own,
+    one after the other into the same store.
+    """
+    store, alike = store or new_store(spark, "stream-files"), {}
+    for table in tables.LANDING_TRIP_RECORDS:
+        schema = trip_files.scan_schema(spark, tables.table_path(data_dir, table))
+        alike.setdefault(schema.json(), (schema, []))[1].append(table)
+    for text, (schema, names) in alike.items():
+        # Named by its schema, a stream finds its checkpoint and batches again after a restart.
+        name = f"schema-{hashlib.sha256(text.encode()).hexdigest()[:12]}-"
+        streaming.run_file_replay(spark, tables.tables_path(data_dir, names), schema,
+                                  tables.table_path(data_dir, tables.ZONE_LOOKUP), store,
+                                  store.path(f"_checkpoint-{name}files"), name=name)
     return streaming.replayed_files(store)

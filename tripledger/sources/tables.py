@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 TRIP_RECORDS = "trip_records"
 TRIP_RECORDS_TEXT = "trip_records_text"
+LANDING_TRIP_RECORDS = ("trip_records", "trip_records_jan", "trip_records_feb")
 MONTHLY_TRIP_RECORDS = ("trip_records_jan", "trip_records_feb", "trip_records_mar")
 ZONE_LOOKUP = "zone_lookup"
 EVENT_LOG = "event_log"
@@ -21,6 +24,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def tables_path(data_dir: str, names: Iterable[str]) -> str:
+    """One path, with a glob, that names several tables."""
+    return f"{data_dir.rstrip('/')}/{{{','.join(f'{name}.parquet' for name in names)}}}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
