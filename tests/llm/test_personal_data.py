@@ -60,6 +60,26 @@ def test_words_before_known_identifiers_reveal_others(spark):
     assert clean[18] == texts[18] and redact(docs).columns == docs.columns
 
 
+def test_scores_are_refined_until_they_settle(spark):
+    ids = [f"k-{i}" for i in range(4)]
+    texts = [f"contact user{i}@example.com" for i in range(6)] + [f"contact {i}" for i in ids]
+    # "account" becomes a pattern only once the score of "contact" has risen twice.
+    texts += [f"account {i}" for i in [*ids, *ids[:3], "only-1"]] + ["account closed"] * 2
+    docs = spark.createDataFrame([(i, t, "b", "w") for i, t in enumerate(texts)], SCHEMA)
+    assert "account only-1" in {texts[r.doc_id] for r in find_personal_data(docs).collect() if r.n_id}
+
+
+def test_identifiers_far_from_known_ones_are_found(spark):
+    texts = [f"contact user{i}@example.com" for i in range(12)]
+    # Each of these words is known by the identifiers of the one before it.
+    chain = ["contact", "badge", "login", "member", "ticket", "voucher", "locker"]
+    for step, (known, new) in enumerate(zip(chain, chain[1:])):
+        texts += [f"{word} s{step}-{i}" for i in range(3) for word in [known, *[new] * 5]]
+    texts.append("locker last-1")
+    docs = spark.createDataFrame([(i, t, "b", "w") for i, t in enumerate(texts)], SCHEMA)
+    assert "locker last-1" in {texts[r.doc_id] for r in find_personal_data(docs).collect() if r.n_id}
+
+
 def test_empty_table_and_long_sums(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert find_personal_data(docs).count() == 0 and redact(docs).count() == 0

@@ -3,7 +3,7 @@
 Emails, IP addresses, payment cards and phone numbers are matched by their format. They are also
 the seeds of a search for identifiers that no format covers: a word that mostly stands before known
 identifiers is a pattern, what else it introduces is probably an identifier too, and those point to
-further patterns. Patterns and instances form a graph whose scores are refined in a few passes.
+further patterns. Patterns and instances form a graph whose scores are refined until they settle.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ _MASK = "\u0001"
 
 MIN_INSTANCES = 3
 MIN_SCORE = 0.5
-PASSES = 4
+# Scores are final when none has risen by more than this.
+TOLERANCE = 0.001
 
 
 def _may_hold(kind: str) -> Column:
@@ -131,24 +132,32 @@ def _patterns(scan: DataFrame, docs: DataFrame) -> DataFrame:
             .unionByName(scan.select(F.inline("candidates")).select("word", "value", F.lit(0.0).alias("score"))))
     edges = written(seen.filter("word != ''").groupBy("word", "value")
                     .agg(F.count(F.lit(1)).alias("n"), F.max("score").alias("score")), "instances")
-    # Counted before the join, so that only one row per word and task is shuffled.
+    # Counted before the join, so that only one row per word and task is shuffled. A semi join would
+    # be moved below the count.
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).groupBy("word").count()
     enough = edges.groupBy("word").agg(F.count(F.lit(1)).alias("values")).filter(F.col("values") >= MIN_INSTANCES)
-    totals = written(words.join(enough, "word", "left_semi"), "word-counts")
-    known = 0
-    for _ in range(PASSES):
+    totals = written(words.join(enough.select("word"), "word"), "word-counts")
+    # Words that are no pattern even if all they introduce are identifiers play no part.
+    possible = (edges.groupBy("word").agg(F.sum("n").alias("most")).join(totals, "word")
+                .filter(F.col("most") >= MIN_SCORE * F.col("count")).select("word"))
+    edges = written(edges.join(possible, "word", "left_semi"), "instances")
+    patterns, rise = docs.sparkSession.createDataFrame([], "word string, score double"), 1.0
+    # Scores only rise, and never above 1, so this ends.
+    while rise > TOLERANCE:
         scored = edges.groupBy("word").agg(
             F.sum(F.col("n") * F.col("score")).alias("hits"),
             F.count(F.when(F.col("score") >= MIN_SCORE, 1)).alias("values"))
+        before = patterns.select("word", F.col("score").alias("before"))
         patterns = written(scored.join(totals, "word").withColumn("score", F.col("hits") / F.col("count"))
                            .filter((F.col("score") >= MIN_SCORE) & (F.col("values") >= MIN_INSTANCES))
-                           .select("word", "score"), "patterns")
-        if (found := patterns.count()) == known:
-            break
-        known = found
-        best = (edges.drop("score").join(patterns, "word").groupBy("value").agg(F.max("score").alias("best")))
-        edges = written(edges.join(best, "value", "left").select(
-            "word", "value", "n", F.greatest("score", F.coalesce("best", F.lit(0.0))).alias("score")), "instances")
+                           .join(before, "word", "left")
+                           .select("word", "score", (F.col("score") - F.coalesce("before", F.lit(0.0))).alias("rise")),
+                           "patterns")
+        rise = patterns.agg(F.max("rise")).first()[0] or 0.0
+        if rise > TOLERANCE:
+            best = edges.drop("score").join(patterns, "word").groupBy("value").agg(F.max("score").alias("best"))
+            edges = written(edges.join(best, "value", "left").select(
+                "word", "value", "n", F.greatest("score", F.coalesce("best", F.lit(0.0))).alias("score")), "instances")
     return patterns
 
 
