@@ -13,21 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TEXTS = Path(__file__).parent / "license_texts"
+# The identifiers of the SPDX licence list 3.27.0. GPL-2.0 and GPL-2.0+ are older forms of GPL-2.0-only and
+# GPL-2.0-or-later; the other GNU licences have them too.
+IDENTIFIERS = Path(__file__).parent / "spdx_identifiers.txt"
+# What follows this line in a licence tells how to apply it and is often left out.
+LAST_TERMS = "END OF TERMS AND CONDITIONS"
 
 # Short notices that stand for a licence, by its SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-only"),
-    ("GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-only"),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
 ]
 
 # Spellings that mean the same in a licence: pattern and what it becomes.
@@ -41,6 +41,9 @@ SPELLINGS = [
     (r"\bfulfil\b", "fulfill"),
     (r"\bcopyright owner", "copyright holder"),
     (r"\bhttps\b", "http"),
+    # The publisher of the GNU licences has moved.
+    (r" (?:51 franklin st(?:reet)? fifth floor boston ma 02110 1301|59 temple place suite 330 boston ma 02111 1307"
+     r"|675 mass ave cambridge ma 02139) usa\b", ""),
 ]
 
 _COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n]*(?:copyright[ \t]*(?:\(c\)|©|[0-9<\[{])|\(c\)[ \t]*[0-9]|©|all rights reserved)"
@@ -50,7 +53,8 @@ _COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n]*(?:copyright[ \t]*(?:\(c\)|©|[0-9<\[
 def normalised(text: F.Column) -> F.Column:
     """Lower-case words with single spaces, without copyright lines, in one spelling."""
     text = F.regexp_replace(text, F.lit(_COPYRIGHT_LINE), F.lit(""))
-    text = F.trim(F.regexp_replace(F.lower(text), F.lit(r"[^\p{L}\p{N}]++"), F.lit(" ")))
+    text = F.regexp_replace(F.lower(text), F.lit(r"((?:gpl|gfdl)-[0-9.]++)\+"), F.lit("$1-or-later"))
+    text = F.trim(F.regexp_replace(text, F.lit(r"[^\p{L}\p{N}]++"), F.lit(" ")))
     for pattern, spelling in SPELLINGS:
         text = F.regexp_replace(text, F.lit(pattern), F.lit(spelling))
     return text
@@ -59,8 +63,14 @@ def normalised(text: F.Column) -> F.Column:
 def known_digests(spark: SparkSession) -> DataFrame:
     """(digest, license): the table of known licences; one row per digest."""
     known = NOTICES + [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    known += [(name, text.partition(LAST_TERMS)[0] + LAST_TERMS) for name, text in known if LAST_TERMS in text]
     rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in known))
-    return (spark.range(1).select(F.inline(rows))
+    names = IDENTIFIERS.read_text(encoding="utf-8").split()
+    forms = " ".join(f"{name}:{form}" for name in names for form in sorted({name, name.removesuffix("-only")}))
+    notices = F.transform(F.split(F.lit(forms), " "), lambda form: F.struct(
+        F.substring_index(form, ":", 1).alias("license"),
+        F.concat(F.lit("SPDX-License-Identifier: "), F.substring_index(form, ":", -1)).alias("text")))
+    return (spark.range(1).select(F.inline(F.concat(rows, notices)))
             .groupBy(F.sha2(normalised(F.col("text")), 256).alias("digest")).agg(F.min("license").alias("license")))
 
 
