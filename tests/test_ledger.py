@@ -9,7 +9,8 @@ import random
 from pyspark.sql import functions as F
 
 from tripledger import schemas
-from tripledger.operators import ledger
+from tripledger.operators import consumers, ledger
+from tripledger.plans import jobs
 
 S1, S2 = "a1" * 32, "b2" * 32
 EVENTS = [f"{i:02x}" * 32 for i in range(1, 7)]
@@ -83,9 +84,20 @@ def brute_force(rows):
     return roles, outcomes
 
 
-def decide(spark, rows, runs, datasets, prior=None):
+def decide(spark, rows, runs, datasets):
     gated = ledger.gate(spark.createDataFrame(rows, schemas.LOG_RECORD), runs, datasets).cache()
-    return ledger.decide(gated, prior)
+    return ledger.decide(gated)
+
+
+def stored_tables(spark, batches):
+    """The consumer's tables after taking in the batches one after the other, as sorted rows."""
+    runs, datasets = catalogs(spark)
+    store = jobs.new_store(spark, "batches")
+    for number, rows in enumerate(batches):
+        consumers.process_analytics_batch(store, spark.createDataFrame(rows, schemas.LOG_RECORD), runs, datasets,
+                                          f"b{number}")
+    return {name: sorted(consumers.analytics_table(store, name).collect(), key=repr)
+            for name in consumers.ANALYTICS_TABLES}
 
 
 def catalogs(spark):
@@ -109,21 +121,16 @@ def test_roles_and_outcomes_match_brute_force(spark):
         assert trips.count() == sum(1 for o in outcomes.values() if o == "ACCEPTED")
 
 
-def test_two_batches_equal_one(spark):
-    runs, datasets = catalogs(spark)
-    rows = sorted(make_log(7, 80), key=lambda r: (r[5], r[1], r[2]))
-    whole = decide(spark, rows, runs, datasets)
-    first = decide(spark, rows[:40], runs, datasets).cache()
-    prior = ledger.Prior(
-        claimed=ledger.outcome_ledger(first).select("run_id", "event_id"),
-        accepted=ledger.stored_trips(first).select("dataset_id", "event_id"),
-        rejections=ledger.stored_rejections(first).select("dataset_id", "event_id", "validation_policy_version"),
-        dead=ledger.dead_letters(first).select(*ledger.POSITION))
-    second = decide(spark, rows[40:], runs, datasets, prior)
-    split = ledger.outcome_ledger(first).unionByName(ledger.outcome_ledger(second))
-    assert sorted(split.collect()) == sorted(ledger.outcome_ledger(whole).collect())
-    dead = ledger.dead_letters(first).unionByName(ledger.dead_letters(second))
-    assert sorted(dead.collect()) == sorted(ledger.dead_letters(whole).collect())
+def test_batches_in_any_order_equal_one(spark):
+    rows = make_log(7, 90)
+    whole = stored_tables(spark, [rows])
+    assert all(whole.values())
+    in_order = sorted(rows, key=lambda r: (r[5], r[1], r[2]))
+    assert stored_tables(spark, [in_order[:45], in_order[45:]]) == whole
+    assert stored_tables(spark, [in_order[45:], in_order[:45]]) == whole
+    shuffled = random.Random(3).sample(rows, len(rows))
+    # The last batch is taken in for a second time.
+    assert stored_tables(spark, [shuffled[:30], shuffled[30:60], shuffled[60:], shuffled[20:50]]) == whole
 
 
 def test_redelivery_changes_nothing(spark):

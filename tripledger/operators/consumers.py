@@ -1,19 +1,26 @@
 """One batch of each log consumer, written into a table store.
 
-The batch jobs, ``foreachBatch`` of the streams, and restarts all call these functions. A
-batch is decided against the other batches already in the store and replaces only its own
-partitions, so processing the same batch again writes the same rows.
+The batch jobs, ``foreachBatch`` of the streams, and restarts all call these functions. All tables of
+a batch appear together once it is done, and a batch that is done is not taken in again.
+
+The analytics tables do not depend on how the log is cut into batches, nor on the order in which these
+arrive. An event's records decide each other, so a batch decides its events again together with what is
+stored of them. Where an earlier decision no longer holds, the event's stored rows are withdrawn and
+written anew, and the hourly statistics get the difference.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripledger import config, schemas
-from tripledger.operators import envelopes, ledger, rules, stats
-from tripledger.operators.joins import relevant_history
-from tripledger.sources.store import TableStore
+from tripledger.operators import corrections, envelopes, ledger, rules, stats
+from tripledger.operators.joins import small_dimension
+from tripledger.sources.store import BATCH, BUCKET, TableStore
 
 ANALYTICS_TABLES = {
     "outcomes": schemas.OUTCOMES,
@@ -28,43 +35,96 @@ ALERT_TABLES = {
     "alert_dead_letters": schemas.DEAD_LETTERS,
 }
 _KEYS = ["dataset_id", "pickup_zone_id", "pickup_hour_utc"]
+_SUBJECT = T.StructField("subject", T.StringType())
+_BUCKET = T.StructField(BUCKET, T.IntegerType())
+_VERDICT = ("role", "outcome", "first")
 
 
-def analytics_prior(store: TableStore, batch: str) -> ledger.Prior:
-    def read(table: str) -> DataFrame:
-        return store.read(table, ANALYTICS_TABLES[table], exclude_batch=batch)
+def _stored_decisions(store: TableStore, batch: str, arrived: DataFrame) -> DataFrame | None:
+    """What earlier batches decided about the subjects of ``arrived``, with the batch; None if nothing."""
+    if not store.exists("decisions"):
+        return None
+    # The columns of arrived records and what ``decide`` adds to them.
+    schema = T.StructType([*arrived.schema.fields, *schemas.VERDICT.fields, _BUCKET])
+    stored = corrections.live(store, "decisions", schema, "subject", exclude_batch=batch, with_batch=True)
+    found = corrections.matching(stored, arrived, ["subject"]).drop(BUCKET)
+    return None if found.isEmpty() else found
 
-    return ledger.Prior(
-        claimed=read("outcomes").select("run_id", "event_id"),
-        accepted=read("trips").select("dataset_id", "event_id"),
-        rejections=read("rejections").select("dataset_id", "event_id", "validation_policy_version"),
-        dead=read("dead_letters").select(*ledger.POSITION),
-    )
 
+def _merged(store: TableStore, arrived: DataFrame, stored: DataFrame,
+            batch: str) -> tuple[DataFrame, DataFrame | None]:
+    """(decisions to store, earlier decisions to withdraw if any) after deciding both inputs together.
 
-def process_analytics_batch(store: TableStore, records: DataFrame, runs: DataFrame, datasets: DataFrame,
-                            batch: str) -> None:
-    """Decide one batch of log records and write its ledger, trips, rejections, dead letters, stats."""
-    prior = analytics_prior(store, batch)
-    store.write("gated", ledger.gate(records, runs, datasets), batch)
-    store.write("decisions", ledger.decide(store.read_batch("gated", batch), prior), batch)
+    A position met before is not a new record. Subjects whose stored decisions all hold only get the
+    new ones; the others are withdrawn and written anew as a whole.
+    """
+    before = F.struct(BATCH, *_VERDICT).alias("before")
+    known = stored.select(*arrived.columns, before)
+    new = arrived.join(stored.select(*ledger.POSITION), list(ledger.POSITION), "left_anti")
+    both = known.unionByName(new.withColumn("before", F.lit(None).cast(known.schema["before"].dataType)))
+    store.write("reviewed", ledger.decide(both), batch)
+    reviewed = store.read_batch("reviewed", batch)
+    was_stored, holds = F.col("before").isNotNull(), F.lit(True)
+    for name in _VERDICT:
+        holds &= F.col(name).eqNullSafe(F.col(f"before.{name}"))
+    store.write("reopened", reviewed.filter(was_stored & ~holds).select("subject").distinct(), batch)
+    reopened = store.read_batch("reopened", batch)
+    if reopened.isEmpty():
+        return reviewed.filter(~was_stored).drop("before"), None
+    marked = reviewed.join(small_dimension(reopened.withColumn("reopened", F.lit(True))), "subject", "left")
+    return (marked.filter(~was_stored | F.col("reopened")).drop("before", "reopened"),
+            marked.filter(was_stored & F.col("reopened")))
+
+
+def process_analytics_batch(store: TableStore, records: DataFrame, runs: DataFrame, datasets: DataFrame, batch: str,
+                            versions: Sequence[str] = (config.ENVELOPE_VERSION,), turn: int = 0) -> None:
+    """Decide one batch of log records and write its ledger, trips, rejections, dead letters, stats.
+
+    Records of a higher ``turn`` count as arriving after all records of lower ones, whatever their time.
+    """
+    if not store.begin(batch):
+        return
+    store.write("gated", ledger.gate(records, runs, datasets, versions, turn), batch)
+    arrived = store.read_batch("gated", batch)
+    stored, withdrawn = _stored_decisions(store, batch, arrived), None
+    if stored is None:
+        decided = ledger.decide(arrived)
+    else:
+        decided, withdrawn = _merged(store, arrived, stored, batch)
+    # A retry never becomes a claim again, since claims only move to earlier records.
+    store.write("decisions", decided.filter("role is null or role != 'RETRY'"), batch, bucket_by=["subject"])
     decided = store.read_batch("decisions", batch)
     trips = ledger.stored_trips(decided)
+    deltas = stats.hourly_zone_stats(trips)
+    if withdrawn is not None:
+        store.write(corrections.WITHDRAWN, withdrawn.select("subject", F.col(f"before.{BATCH}").alias("written_by"))
+                    .distinct(), batch)
+        taken_back = withdrawn.filter(F.col("before.outcome") == config.ACCEPTED)
+        deltas = deltas.unionByName(stats.negated(stats.hourly_zone_stats(taken_back)))
     store.write("outcomes", ledger.outcome_ledger(decided), batch)
     store.write("trips", trips, batch)
-    store.write("rejections", ledger.stored_rejections(decided, prior), batch)
+    store.write("rejections", ledger.stored_rejections(decided), batch)
     store.write("dead_letters", ledger.dead_letters(decided), batch)
-    store.write("hourly_stats", stats.hourly_zone_stats(trips), batch)
+    store.write("hourly_stats", deltas, batch)
+    store.publish(batch)
+    store.discard(["gated", "reviewed", "reopened"], batch)
 
 
 def analytics_table(store: TableStore, table: str) -> DataFrame:
-    """A stored table over all batches; hourly stats are the per-batch deltas summed."""
-    rows = store.read(table, ANALYTICS_TABLES[table])
-    return stats.sum_stats(rows, _KEYS) if table == "hourly_stats" else rows
+    """A stored table as all batches leave it; hourly stats are the per-batch deltas summed."""
+    schema = ANALYTICS_TABLES[table]
+    if table == "hourly_stats":
+        return stats.sum_stats(store.read(table, schema), _KEYS).filter("trip_count != 0")
+    if table == "dead_letters":
+        schema = T.StructType([*schema.fields, _SUBJECT])
+        return corrections.live(store, table, schema, "subject").drop("subject")
+    return corrections.live(store, table, schema)
 
 
 def process_alerts_batch(store: TableStore, records: DataFrame, alert_rules: DataFrame, batch: str) -> None:
     """Evaluate one batch with the rules as they are now; store new alerts, outcomes, dead letters."""
+    if not store.begin(batch):
+        return
     routed = envelopes.alert_decode(records)
     store.write("alert_decisions", routed, batch)
     routed = store.read_batch("alert_decisions", batch)
@@ -75,28 +135,28 @@ def process_alerts_batch(store: TableStore, records: DataFrame, alert_rules: Dat
     matched = store.read_batch("alert_matches", batch)
     positions = list(ledger.POSITION)
 
-    def prior(table: str) -> DataFrame:
-        return store.read(table, ALERT_TABLES[table], exclude_batch=batch)
+    def is_new(table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """The ``rows`` whose keys no earlier batch has stored."""
+        if not store.exists(table):
+            return rows
+        schema = T.StructType([*ALERT_TABLES[table].fields, _BUCKET])
+        earlier = store.read(table, schema, exclude_batch=batch)
+        return rows.join(corrections.matching(earlier, rows, keys).select(*keys), keys, "left_anti")
 
-    firsts = rules.first_alerts(matched)
-    new_alerts = firsts.join(relevant_history(prior("alerts"), firsts, ["alert_id"]).select("alert_id"), "alert_id",
-                             "left_anti")
     hits = matched.select(*positions).distinct().withColumn("_hit", F.lit(True))
     outcomes = processed.select(*positions).join(hits, positions, "left").select(
         F.lit(config.ALERTS_GROUP).alias("consumer_group"), *positions,
         F.when(F.col("_hit"), F.lit("ALERT_GENERATED")).otherwise(F.lit("NO_ALERT")).alias("outcome"))
-    outcomes = outcomes.join(relevant_history(prior("alert_outcomes"), outcomes, positions).select(*positions),
-                             positions, "left_anti")
     dead = routed.filter(F.col("failure").isNotNull()).select(
         F.lit(config.ALERTS_GROUP).alias("consumer_group"), *positions,
         F.col("key").cast("string").alias("message_key"),
         F.when(F.col("value").isNotNull(), F.sha2("value", 256)).alias("payload_sha256"),
         ledger.failure_reason(F.col("failure")).alias("reason"), "failure")
-    dead = dead.join(relevant_history(prior("alert_dead_letters"), dead, positions).select(*positions), positions,
-                     "left_anti")
-    store.write("alerts", new_alerts, batch)
-    store.write("alert_outcomes", outcomes, batch)
-    store.write("alert_dead_letters", dead, batch)
+    for table, rows, keys in (("alerts", rules.first_alerts(matched), ["alert_id"]),
+                              ("alert_outcomes", outcomes, positions), ("alert_dead_letters", dead, positions)):
+        store.write(table, is_new(table, rows, keys), batch, bucket_by=keys)
+    store.publish(batch)
+    store.discard(["alert_decisions", "alert_matches"], batch)
 
 
 def alerts_table(store: TableStore, table: str) -> DataFrame:

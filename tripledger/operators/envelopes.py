@@ -7,6 +7,8 @@ text is empty, absent counts are 0, and absent optional values and times are nul
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,7 +100,7 @@ def _count(field: Column) -> Column:
     return F.coalesce(field, F.lit(0))
 
 
-def decode_envelopes(records: DataFrame) -> DataFrame:
+def decode_envelopes(records: DataFrame, versions: Sequence[str] = (config.ENVELOPE_VERSION,)) -> DataFrame:
     """Route every log record as TRIP, SOURCE_REJECTION, or a decode error.
 
     Errors, first that applies: DECODE, UNSUPPORTED_VERSION, WRONG_BODY, UNKNOWN_KIND.
@@ -109,7 +111,7 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
     has_trip, has_rejection = F.col("_trip").isNotNull(), F.col("_rejection").isNotNull()
     error = (
         F.when(F.col("decode_failed"), F.lit(DECODE))
-        .when(version != config.ENVELOPE_VERSION, F.lit(UNSUPPORTED_VERSION))
+        .when(~version.isin(*versions), F.lit(UNSUPPORTED_VERSION))
         .when((kind == config.KIND_TRIP) & (~has_trip | has_rejection), F.lit(WRONG_BODY))
         .when((kind == config.KIND_REJECTION) & (~has_rejection | has_trip), F.lit(WRONG_BODY))
         .when(~kind.isin(config.KIND_TRIP, config.KIND_REJECTION), F.lit(UNKNOWN_KIND))

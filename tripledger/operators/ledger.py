@@ -8,14 +8,13 @@ minimum joined back to the records, not as a window: the aggregation combines ma
 key that holds a large share of the records neither lands whole in one sort nor in one task of
 the join, which adaptive execution splits when skewed.
 
-A batch may be decided against the tables of earlier batches (``Prior``): a pair claimed
-earlier turns every new record of it into a retry, an event accepted earlier turns a new trip
-claim into a duplicate, and positions already quarantined are not quarantined again.
+All records of one event, in whatever runs, decide each other and no other event's. So a later batch
+decides again only the events it brings records of, from what is stored of them (``operators/consumers``).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from tripledger import config
 from tripledger.functions.checks import is_lower_hex_sha256
 from tripledger.operators import envelopes
-from tripledger.operators.joins import relevant_history, small_dimension
+from tripledger.operators.joins import small_dimension
 
 IDS, SOURCE_HASH, TIMES, ZONE_OR_DISTANCE, REJECTION_FIELDS = (
     "IDS", "SOURCE_HASH", "TIMES", "ZONE_OR_DISTANCE", "REJECTION_FIELDS")
@@ -105,77 +104,55 @@ def admit_events(validated: DataFrame, runs: DataFrame, datasets: DataFrame) ->
             .drop("_run_id", "_run_dataset", "_run_state", "_ds_id", "_ds_sha"))
 
 
-@dataclass
-class Prior:
-    """Keys of the stored tables written by earlier batches."""
-
-    claimed: DataFrame     # run_id, event_id
-    accepted: DataFrame    # dataset_id, event_id
-    rejections: DataFrame  # dataset_id, event_id, validation_policy_version
-    dead: DataFrame        # topic, partition, offset
-
-
-def _flag(df: DataFrame, keys: DataFrame, columns: list[str], name: str) -> DataFrame:
-    """Mark the rows of ``df`` whose ``columns`` occur among the stored ``keys`` of earlier batches."""
-    marked = relevant_history(keys, df, columns).select(*columns).distinct().withColumn(name, F.lit(True))
-    return df.join(marked, columns, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-
-
-def gate(records: DataFrame, runs: DataFrame, datasets: DataFrame) -> DataFrame:
+def gate(records: DataFrame, runs: DataFrame, datasets: DataFrame,
+         versions: Sequence[str] = (config.ENVELOPE_VERSION,), turn: int = 0) -> DataFrame:
     """Decode, contract check and run gate of every record: a narrow step without a shuffle.
 
     Its result feeds ``decide``, which joins it with aggregates of itself. Write it out (or
     otherwise materialize it) first: the decoding expressions are costly, and the optimizer
     would otherwise repeat them in every branch of those joins and in pushed-down filters.
+
+    ``subject`` is what a record shares with those that can change its decision: the event, or for a
+    record without a valid one its own position. Records of a higher ``turn`` come after all others.
     """
-    admitted = admit_events(validate_events(envelopes.decode_envelopes(records)), runs, datasets)
+    admitted = admit_events(validate_events(envelopes.decode_envelopes(records, versions)), runs, datasets)
     # Past this point only dead letters need the payload, and only its hash (of empty bytes for a
     # null value), so the raw bytes are not carried into the stored decisions.
     return admitted.withColumn(
-        "payload_sha256", F.sha2(F.coalesce(F.col("value"), F.lit(b"").cast("binary")), 256)).drop("value")
+        "payload_sha256", F.sha2(F.coalesce(F.col("value"), F.lit(b"").cast("binary")), 256)).drop("value").withColumn(
+        "subject", F.when(F.col("valid"), F.col("event_id")).otherwise(F.concat_ws("/", *POSITION))).withColumn(
+        "turn", F.lit(turn))
 
 
-def decide(gated: DataFrame, prior: Prior | None = None) -> DataFrame:
+def decide(gated: DataFrame) -> DataFrame:
     """The decision of every gated log record of the analytics consumer.
 
     Adds to the gated record: ``role`` (CLAIM, RETRY, GATE_FAILED, null when invalid),
-    ``outcome`` (ACCEPTED, DUPLICATE, REJECTED on claims), ``failure`` and ``dead``
-    (quarantined here).
+    ``outcome`` (ACCEPTED, DUPLICATE, REJECTED on claims), ``first`` (the claim that is stored as its
+    dataset's trip or rejection) and ``failure`` (why it is quarantined, else null).
     """
-    staged = gated.withColumn("_order", arrival_order())
+    staged = gated.withColumn("_order", F.struct("turn", "timestamp", "partition", "offset", "topic"))
     pairs = (staged.filter(F.col("valid")).groupBy("run_id", "event_id")
              .agg(F.min(F.when(F.col("admitted"), F.col("_order"))).alias("_claim_order")))
-    if prior is not None:
-        pairs = _flag(pairs, prior.claimed, ["run_id", "event_id"], "_claimed_before")
-    else:
-        pairs = pairs.withColumn("_claimed_before", F.lit(False))
     staged = staged.join(pairs, ["run_id", "event_id"], "left")
     role = (F.when(~F.col("valid"), F.lit(None))
-            .when(F.col("_claimed_before"), F.lit(RETRY))
             .when(F.col("admitted") & (F.col("_order") == F.col("_claim_order")), F.lit(CLAIM))
             .when(F.col("_claim_order").isNotNull() & (F.col("_order") > F.col("_claim_order")), F.lit(RETRY))
             .otherwise(F.lit(GATE_FAILED)))
-    staged = staged.withColumn("role", role)
-    trip_claim = (F.col("role") == CLAIM) & (F.col("kind") == config.KIND_TRIP)
-    firsts = (staged.filter(trip_claim).groupBy("dataset_id", "event_id")
-              .agg(F.min("_order").alias("_first_trip")))
-    if prior is not None:
-        firsts = _flag(firsts, prior.accepted, ["dataset_id", "event_id"], "_accepted_before")
-    else:
-        firsts = firsts.withColumn("_accepted_before", F.lit(False))
-    staged = staged.join(firsts, ["dataset_id", "event_id"], "left")
+    # A dataset stores an event's trip once, and its rejection once per policy.
+    staged = staged.withColumn("role", role).withColumn(
+        "_policy", F.coalesce("validation_policy_version", F.lit("")))
+    once = ["dataset_id", "event_id", "_policy"]
+    firsts = staged.filter(F.col("role") == CLAIM).groupBy(*once).agg(F.min("_order").alias("_first_order"))
+    staged = staged.join(firsts, once, "left").withColumn(
+        "first", F.coalesce((F.col("role") == CLAIM) & (F.col("_order") == F.col("_first_order")), F.lit(False)))
     outcome = (F.when(F.col("role").isNull() | (F.col("role") != CLAIM), F.lit(None))
                .when(F.col("kind") == config.KIND_REJECTION, F.lit(config.REJECTED))
-               .when(~F.col("_accepted_before") & (F.col("_order") == F.col("_first_trip")), F.lit(config.ACCEPTED))
-               .otherwise(F.lit(config.DUPLICATE)))
+               .when(F.col("first"), F.lit(config.ACCEPTED)).otherwise(F.lit(config.DUPLICATE)))
     failure = F.coalesce(F.col("error"), F.col("contract_error"),
                          F.when(F.col("role") == GATE_FAILED, F.col("gate_error")))
-    decided = (staged.withColumn("outcome", outcome).withColumn("failure", failure)
-               .withColumn("dead", F.col("failure").isNotNull()))
-    if prior is not None:
-        decided = _flag(decided, prior.dead, list(POSITION), "_dead_before").withColumn(
-            "dead", F.col("dead") & ~F.col("_dead_before")).drop("_dead_before")
-    return decided.drop("_claim_order", "_claimed_before", "_first_trip", "_accepted_before", "_order")
+    return (staged.withColumn("outcome", outcome).withColumn("failure", failure)
+            .drop("_claim_order", "_first_order", "_policy", "_order"))
 
 
 def outcome_ledger(decisions: DataFrame) -> DataFrame:
@@ -194,18 +171,11 @@ def stored_trips(decisions: DataFrame) -> DataFrame:
         "topic", "partition", "offset", F.col("timestamp").alias("claimed_at"))
 
 
-def stored_rejections(decisions: DataFrame, prior: Prior | None = None) -> DataFrame:
+def stored_rejections(decisions: DataFrame) -> DataFrame:
     """One row per (dataset, event, policy) rejected: the first claiming record's fields."""
-    keys = ["dataset_id", "event_id", "validation_policy_version"]
-    claimed = decisions.filter((F.col("role") == CLAIM) & (F.col("outcome") == config.REJECTED))
-    first = claimed.groupBy(*keys).agg(F.min(F.struct(
-        arrival_order().alias("order"), F.col("source_row_number"), F.col("reason_code"), F.col("detail"),
-        F.col("timestamp"))).alias("_first"))
-    rows = first.select(*keys, "_first.source_row_number", "_first.reason_code", "_first.detail",
-                        F.col("_first.timestamp").alias("rejected_at"))
-    if prior is not None:
-        rows = rows.join(relevant_history(prior.rejections, rows, keys).select(*keys).distinct(), keys, "left_anti")
-    return rows
+    return decisions.filter((F.col("outcome") == config.REJECTED) & F.col("first")).select(
+        "dataset_id", "event_id", "validation_policy_version", "source_row_number", "reason_code", "detail",
+        F.col("timestamp").alias("rejected_at"))
 
 
 def dead_letters(decisions: DataFrame, group: str = config.ANALYTICS_GROUP) -> DataFrame:
@@ -213,7 +183,7 @@ def dead_letters(decisions: DataFrame, group: str = config.ANALYTICS_GROUP) -> D
 
     ``decisions`` carry the payload hash computed by ``gate``.
     """
-    return decisions.filter(F.col("dead")).select(
+    return decisions.filter(F.col("failure").isNotNull()).select(
         F.lit(group).alias("consumer_group"), "topic", "partition", "offset",
         F.col("key").cast("string").alias("message_key"),
-        "payload_sha256", failure_reason(F.col("failure")).alias("reason"), F.col("failure"))
+        "payload_sha256", failure_reason(F.col("failure")).alias("reason"), "failure", "subject")

@@ -49,6 +49,11 @@ def sum_stats(deltas: DataFrame, keys: list[str]) -> DataFrame:
     return deltas.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in _MEASURES])
 
 
+def negated(deltas: DataFrame) -> DataFrame:
+    """Partial statistics that take back what ``deltas`` added."""
+    return deltas.select(*[c for c in deltas.columns if c not in _MEASURES], *[(-F.col(m)).alias(m) for m in _MEASURES])
+
+
 def outcome_counts(ledger: DataFrame) -> DataFrame:
     """Outcomes per run of the ledger: input, accepted, duplicate and rejected counts."""
     return ledger.groupBy("run_id").agg(

@@ -108,3 +108,5 @@ RUNS = columns(
     "id string, dataset_id string, state string, started_at timestamp, finished_at timestamp, "
     "input_count bigint, accepted_count bigint, duplicate_count bigint, rejected_count bigint, "
     "created_at timestamp")
+# What the analytics consumer decides about a log record.
+VERDICT = columns("role string, first boolean, outcome string, failure string")

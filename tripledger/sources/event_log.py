@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger import config, schemas
@@ -13,12 +15,22 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.LOG_RECORD).parquet(path)
 
 
-def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same records as a stream over a folder of log files, read with the fixed schema."""
+def instant(time: dt.datetime) -> Column:
+    """A point in time as a literal, whatever the session's time zone; a time without a zone is UTC."""
+    if time.tzinfo is None:
+        time = time.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(round((time - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
+                                          / dt.timedelta(microseconds=1))))
+
+
+def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+               since: dt.datetime | None = None) -> DataFrame:
+    """The same records as a stream over a folder of log files, or only those from ``since`` on."""
     reader = spark.readStream.schema(schemas.LOG_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    records = reader.parquet(path)
+    return records if since is None else records.filter(F.col("timestamp") >= instant(since))
 
 
 def unconsumed(records: DataFrame, offsets: DataFrame, group: str = config.ANALYTICS_GROUP,

@@ -5,31 +5,42 @@ batch overwrites its own partition's folder and no other, also when it has no ro
 a batch after a crash replaces its rows instead of adding to them. A batch compares itself
 only with the other partitions, which hold the earlier batches.
 
-Limits: one writer per table set at a time, and a reader may see a batch while it is being
-replaced.
+A batch that is opened with ``begin`` stays invisible until ``publish``, which makes all its tables
+appear at once by creating one file. Published batches are numbered, so that ``at`` gives the tables
+as they were after any of them. There is one writer per table set at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from urllib.parse import quote
+from collections.abc import Callable, Sequence
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch"
+BUCKET = "bucket"
+# Tables that later batches look keys up in are split into so many folders by the hash of the key.
+BUCKETS = 32
+_OPENED, _PUBLISHED = "_opened", "_published"
+
+
+def bucket_of(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int")
 
 
 class TableStore:
     """A folder of batch-partitioned Parquet tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, hidden: frozenset[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         # Schemas of the tables written through this store: a batch without rows leaves no
         # data file to infer a schema from.
         self._schemas: dict[str, T.StructType] = {}
+        self._fixed_hidden = hidden
+        self._made: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -40,16 +51,69 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self._has(self.path(table))
 
+    def _file_system(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
     def _has(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hadoop_path = self._file_system(path)
         return fs.exists(hadoop_path)
 
-    def write(self, table: str, rows: DataFrame, batch: str) -> None:
-        """Replace this batch's partition of ``table`` with ``rows``."""
+    def _marks(self, kind: str) -> list[str]:
+        fs, folder = self._file_system(self.path(kind))
+        return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+
+    def _mark(self, kind: str, name: str) -> None:
+        fs, file = self._file_system(f"{self.path(kind)}/{name}")
+        fs.create(file, True).close()
+
+    def published(self) -> list[str]:
+        """The published batches, earliest first."""
+        return [unquote(name.partition("-")[2]) for name in self._marks(_PUBLISHED)]
+
+    def begin(self, batch: str) -> bool:
+        """Hide what ``batch`` writes until it is published; False if it has been already."""
+        if batch in self.published():
+            return False
+        self._mark(_OPENED, quote(batch, safe=""))
+        return True
+
+    def publish(self, batch: str) -> None:
+        """Let all tables of ``batch`` appear together."""
+        self._mark(_PUBLISHED, f"{len(self.published()):09d}-{quote(batch, safe='')}")
+
+    def at(self, batch: str | None = None) -> TableStore:
+        """The tables as they are now, or as they were once ``batch`` was published, whatever is written later."""
+        published = self.published()
+        shown = published if batch is None else published[:published.index(batch) + 1]
+        opened = {unquote(name) for name in self._marks(_OPENED)}
+        store = TableStore(self.spark, self.root, frozenset(opened - set(shown)))
+        store._schemas = self._schemas
+        return store
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        hidden = self._fixed_hidden if self._fixed_hidden is not None else self.at()._fixed_hidden
+        return rows.filter(~F.col(BATCH).isin(*hidden)) if hidden else rows
+
+    def write(self, table: str, rows: DataFrame, batch: str, bucket_by: Sequence[str] = ()) -> None:
+        """Replace this batch's partition of ``table`` with ``rows``.
+
+        With ``bucket_by``, rows are stored in folders by the hash of these columns.
+        """
+        rows = rows.drop(BATCH)
+        if bucket_by:
+            rows = rows.withColumn(BUCKET, bucket_of(*bucket_by)).repartition(BUCKET)
         self._schemas[table] = rows.schema
-        rows.drop(BATCH).write.mode("overwrite").parquet(self._folder(table, batch))
+        writer = rows.write.mode("overwrite")
+        (writer.partitionBy(BUCKET) if bucket_by else writer).parquet(self._folder(table, batch))
+        self._made.add(self._folder(table, batch))
+
+    def discard(self, steps: Sequence[str], batch: str) -> None:
+        """Delete intermediate tables of a finished batch, as far as this object has written them."""
+        for folder in self._made.intersection(self._folder(step, batch) for step in steps):
+            fs, hadoop_path = self._file_system(folder)
+            fs.delete(hadoop_path, True)
+            self._made.remove(folder)
 
     def kept(self, table: str, load: Callable[[], DataFrame], batch: str) -> DataFrame:
         """What ``load`` gave when this batch first ran, so that a retry decides by the same rows."""
@@ -64,18 +128,20 @@ class TableStore:
             reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())]))
         return reader.parquet(self.path(table))
 
-    def read(self, table: str, schema: T.StructType, exclude_batch: str | None = None) -> DataFrame:
-        """All rows of ``table`` (without the batch column), or of every batch but one."""
+    def read(self, table: str, schema: T.StructType, exclude_batch: str | None = None,
+             with_batch: bool = False) -> DataFrame:
+        """All visible rows of ``table``, or of every batch but one; the batch column only on request."""
+        wanted = T.StructType([*schema.fields, *([T.StructField(BATCH, T.StringType())] if with_batch else [])])
         if not self.exists(table):
-            return self.spark.createDataFrame([], schema)
-        rows = self._scan(table, schema)
+            return self.spark.createDataFrame([], wanted)
+        rows = self._visible(self._scan(table, schema))
         if exclude_batch is not None:
             rows = rows.filter(F.col(BATCH) != exclude_batch)
-        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in wanted.fields])
 
     def read_all(self, table: str) -> DataFrame:
         """Every column of ``table`` over all batches, without the batch column."""
-        return self._scan(table).drop(BATCH)
+        return self._visible(self._scan(table)).drop(BATCH)
 
     def read_batch(self, table: str, batch: str) -> DataFrame:
         return self._scan(table).filter(F.col(BATCH) == batch).drop(BATCH)
