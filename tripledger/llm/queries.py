@@ -16,10 +16,12 @@ from tripledger.llm.personal_data import find_personal_data
 from tripledger.llm.sharding import place_documents
 from tripledger.llm.token_counts import count_tokens
 from tripledger.llm.token_files import store_corpus
+from tripledger.llm.vector_search import top_products
 from tripledger.sources.tables import read_table
 
 DOCUMENTS = "documents"
 BENCHMARK = "benchmark"
+EMBEDDINGS = "embeddings"
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -81,3 +83,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files and report each document as read back from them."""
     return store_corpus(spark, read_table(spark, data_dir, DOCUMENTS), tokenizer_file(BYTE_TOKENIZER))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hundredth vector, the ten with the highest inner product."""
+    return top_products(read_table(spark, data_dir, EMBEDDINGS), F.col("vec_id") % 100 == 0)
