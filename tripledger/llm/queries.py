@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tripledger.llm.byte_bpe import encode_documents
 from tripledger.llm.decontamination import benchmark_matches
 from tripledger.llm.host_quality import judge_documents
+from tripledger.llm.lexical_search import best_documents
 from tripledger.llm.licenses import find_licenses
 from tripledger.llm.near_duplicates import near_duplicates
 from tripledger.llm.personal_data import find_personal_data
 from tripledger.llm.sharding import place_documents
+from tripledger.llm.spelling_variants import spelling_variants
 from tripledger.llm.token_counts import count_tokens
 from tripledger.llm.token_files import store_corpus
 from tripledger.llm.vector_search import top_products
@@ -88,3 +90,13 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hundredth vector, the ten with the highest inner product."""
     return top_products(read_table(spark, data_dir, EMBEDDINGS), F.col("vec_id") % 100 == 0)
+
+
+def variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents, with the frequent word that each rare one is a variant of."""
+    return spelling_variants(read_table(spark, data_dir, DOCUMENTS))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return best_documents(read_table(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, BENCHMARK))
