@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.llm import queries
-from tripledger.llm.byte_bpe import decode_ids, encode_texts
+from tripledger.llm.byte_bpe import encoded_and_decoded
 from tripledger.llm.decontamination import benchmark_matches
 from tripledger.llm.host_quality import judge_documents
 from tripledger.llm.near_duplicates import near_duplicates
@@ -45,10 +45,10 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its exact text."""
     path = queries.tokenizer_file(queries.BYTE_RANKS)
     small_batches(spark)
-    rows = docs.withColumn("token_ids", encode_texts(F.col("text"), path))
-    same = decode_ids(F.col("token_ids"), path) == F.coalesce("text", F.lit("")).cast("binary")
-    return rows.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                       same.alias("decodes"))
+    rows = docs.select("doc_id", "lang", "source", "text", encoded_and_decoded(F.col("text"), path).alias("both"))
+    same = F.col("both.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return rows.select("doc_id", "lang", "source", F.size("both.token_ids").cast("long").alias("n_tokens"),
+                       "both.token_ids", same.alias("decodes"))
 
 
 STAGES = [

@@ -86,3 +86,22 @@ def test_empty_table_and_long_sums(spark):
     rows = spark.createDataFrame([(list(range(n)),) for n in (0, 1, 255, 256, 257, 2000)], "n array<int>")
     for row in rows.select("n", running_sums(F.col("n")).alias("sums")).collect():
         assert row.sums == [i * (i + 1) // 2 for i in row.n]
+
+
+def test_redaction_leaves_nothing_of_a_reported_span(spark):
+    rnd = random.Random(4)
+    # Made up: identifiers whose parts are found elsewhere by the words before them, and overlapping formats.
+    texts = [f"contact user{i}@example.com now" for i in range(12)] + [f"card {n} is used" for n in (4111, 4222, 4333)]
+    texts += ["contact 4111, contact jdoe77, contact 4222.", "card 4111 1111 1111 1111", "contact jdoe77@example.com",
+              "a@1.2.3.4 and +4111 1111 1111 1111", None, "", "contact" + " -" * 200 + " jdoe77"]
+    texts += ["".join(rnd.choices("ab1234567890@.. -+()é", k=rnd.randint(5, 90))) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, "b", "w") for i, t in enumerate(texts)], SCHEMA)
+    spans = {r.doc_id: r.spans for r in find_personal_data(docs).collect()}
+    assert spans[15] and spans[21].startswith("id:")
+    for row in redact(docs).collect():
+        want, end = "", 0
+        for span in filter(None, spans[row.doc_id].split(",")):
+            kind, first, last = span.split(":")
+            want += texts[row.doc_id][end:int(first)] + f"[{kind.upper()}]" * (int(first) >= end)
+            end = max(end, int(last))
+        assert row.text == (None if texts[row.doc_id] is None else want + texts[row.doc_id][end:])

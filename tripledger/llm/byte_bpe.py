@@ -25,7 +25,7 @@ from tripledger.llm.storage import small_batches
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 # Distinct parts whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_PARTS = 200_000
+REMEMBERED_PARTS = 100_000
 REMEMBERED_LENGTH = 40
 
 # Bytes stand in the pieces as the characters from U+0100 on, none of which is white space.
@@ -123,26 +123,25 @@ def byte_bpe(path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     return ByteBpe(path, pattern)
 
 
-def encode_texts(text: F.Column, ranks_path: str) -> F.Column:
-    """Token ids of a text column as array<int>; none for missing and empty texts."""
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = byte_bpe(ranks_path)
-        for texts in batches:
-            yield pd.Series([coder.encode(text or "") for text in texts], dtype="object")
-
-    return encoded(text)
+def encoded_and_decoded(text: F.Column, ranks_path: str) -> F.Column:
+    """(token_ids, decoded): the ids of a text column and the bytes that they stand for.
 
-
-def decode_ids(ids: F.Column, ranks_path: str) -> F.Column:
-    """The bytes that an array<int> column of token ids stands for."""
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    One function does both, so that a task needs one worker with one copy of the vocabulary. Missing
+    texts are encoded as empty ones.
+    """
+    @F.pandas_udf("token_ids array<int>, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = byte_bpe(ranks_path)
-        for rows in batches:
-            yield pd.Series([coder.decode(row) for row in rows], dtype="object")
+        try:
+            for texts in batches:
+                ids = [coder.encode(text or "") for text in texts]
+                yield pd.DataFrame({"token_ids": pd.Series(ids, dtype="object"),
+                                    "decoded": pd.Series(map(coder.decode, ids), dtype="object")})
+        finally:
+            # Workers go on to other tasks; what they remember would stay in memory.
+            coder.known.clear()
 
-    return decoded(ids)
+    return both(text)
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -152,5 +151,5 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     Repeated rows are each encoded; other columns play no part.
     """
     small_batches(docs.sparkSession)
-    rows = docs.select("doc_id", encode_texts(F.col("text"), ranks_path).alias("token_ids"))
-    return rows.withColumn("decoded", decode_ids(F.col("token_ids"), ranks_path))
+    return docs.select("doc_id", encoded_and_decoded(F.col("text"), ranks_path).alias("both")).select(
+        "doc_id", "both.*")

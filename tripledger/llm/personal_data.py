@@ -30,8 +30,8 @@ KINDS = [*FORMATS, DISCOVERED]
 
 # Any word with a digit may be an identifier.
 _CANDIDATE = r"(?<![\p{L}\p{N}_-])[\p{L}_-]*+[0-9][\p{L}\p{N}_-]*+"
-_WORD_BEFORE = r"(\p{L}++)[^\p{L}\p{N}]*+$"
-_CONTEXT = 60
+# Read backwards from a match, so that any distance takes one pass.
+_WORD_BACKWARDS = r"^[^\p{L}\p{N}]*+(\p{L}++)"
 _MASK = "\u0001"
 
 MIN_INSTANCES = 3
@@ -80,7 +80,7 @@ def _with_matches(rows: DataFrame, kind: str, pattern: str) -> DataFrame:
         F.split(F.col("text"), pattern, -1), 1, F.size("_values"))))
     rows = rows.withColumn("_ends", F.when(F.size("_values") > 0, running_sums(F.zip_with(
         "_gaps", "_values", lambda gap, value: F.char_length(gap) + F.char_length(value)))))
-    word = lambda gap: F.lower(F.regexp_extract(F.right(gap, F.lit(_CONTEXT)), _WORD_BEFORE, 1))
+    word = lambda gap: F.lower(F.reverse(F.regexp_extract(F.reverse(gap), _WORD_BACKWARDS, 1)))
     matches = F.transform(F.arrays_zip("_gaps", "_values", "_ends"), lambda m: F.struct(
         (m["_ends"] - F.char_length(m["_values"])).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
         m["_ends"].alias("end"), m["_values"].alias("value"), word(m["_gaps"]).alias("word")))
@@ -191,14 +191,34 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                        _listed(F.col("base")).alias("base_spans"), _listed(every).alias("spans"))
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with each span, in ascending order, replaced by its kind in brackets.
+
+    Of spans that overlap, the first gives its kind and all their characters go.
+    """
+    labels = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
+
+    def step(done: Column, span: Column) -> Column:
+        apart = span["start"] >= done["end"]
+        between = F.substring(text, done["end"] + 1, F.greatest(span["start"] - done["end"], F.lit(0)))
+        label = F.when(apart, F.element_at(labels, span["rank"] + 1)).otherwise("")
+        return F.struct(F.concat(done["text"], between, label).alias("text"),
+                        F.greatest(done["end"], span["end"]).alias("end"))
+
+    return F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), step,
+                       lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.char_length(text))))
+
+
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with each piece of personal data in ``text`` replaced by its kind in brackets."""
+    """``docs`` with each piece of personal data in ``text`` replaced by its kind in brackets.
+
+    No character of a span that ``find_personal_data`` reports is left. Missing texts stay missing.
+    """
     found = _discovered(written(_scanned(docs), "personal-data"), docs)
     rows = (docs.select(F.struct("*").alias("document"), "text", _row_key().alias("row_key"))
-            .join(found.select("row_key", F.transform("found", lambda s: s["value"]).alias("values")), "row_key", "left"))
-    rows = _replace(rows, _CANDIDATE, F.col("values").isNotNull(), lambda match: ~F.array_contains("values", match),
-                    lambda match: F.lit(f"[{DISCOVERED.upper()}]"))
+            .join(found.select("row_key", "found"), "row_key", "left"))
     for kind, pattern in FORMATS.items():
-        rows = _replace(rows, pattern, _may_hold(kind), lambda match, kind=kind: ~_valid(kind, match),
-                        lambda match, kind=kind: F.lit(f"[{kind.upper()}]"))
-    return rows.withColumn("document", F.col("document").withField("text", F.col("text"))).select("document.*")
+        rows = _with_matches(rows, kind, pattern)
+    rows = rows.withColumn("spans", F.array_sort(F.flatten(F.array_compact(F.array(*FORMATS, "found")))))
+    return rows.withColumn("document", F.col("document").withField("text", F.when(
+        F.size("spans") > 0, _without(F.col("text"), F.col("spans"))).otherwise(F.col("text")))).select("document.*")

@@ -32,8 +32,8 @@ from tripledger.llm.wavelet import BLOCK_BYTES, WaveletMatrix
 
 END_ID = 0
 FILE_TOKENS = 4_000_000
-# Distinct words whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 500_000
+# Distinct words and parts of words whose ids a worker remembers; the memory is emptied when it is full.
+REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 40
 
 _MAGIC = b"TOKWM001"
@@ -48,18 +48,26 @@ _MAPPED = "".join(chr(byte if byte in _PRINTABLE else 0x100 + _OTHERS.index(byte
 
 
 class WordIds(dict):
-    """Ids of words with a space before each, worked out when first asked for."""
+    """Ids of words with a space before each, worked out when first asked for.
+
+    The parts of a word are remembered with their own first character, and a mark that no word holds.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer, self.model = tokenizer, tokenizer.model
-        self.merged = lru_cache(REMEMBERED_WORDS)(self._merged)
 
-    def _merged(self, part: str) -> bytes:
+    def merged(self, part: str) -> bytes:
         """The ids of text that the tokenizer would not split before merging."""
         letters = part.encode().decode("latin-1").translate(_MAPPED)
         return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
 
+    def _part(self, part: str) -> bytes:
+        ids = self.get(" " + part)
+        if ids is None:
+            ids = self[" " + part] = self.merged(part)
+        return ids
+
     def __missing__(self, word: str) -> bytes:
         """Words of Latin letters and ASCII signs are split here and go straight to the merging step."""
         text = " " + word
@@ -68,7 +76,7 @@ class WordIds(dict):
         elif word.isalpha():
             ids = self.merged(text)
         else:
-            ids = b"".join(map(self.merged, _PARTS(text)))
+            ids = b"".join(map(self._part, _PARTS(text)))
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
