@@ -73,3 +73,22 @@ def _first_rows(rows: DataFrame, ordering: list[Column], limit: int, partition:
 def first_rows(rows: DataFrame, ordering: list[Column], limit: int, partition: Sequence[str] = ()) -> DataFrame:
     """The first ``limit`` rows per partition in ``ordering``, with ``position`` from 1."""
     return _top(rows, ordering, limit, partition).withColumn("position", F.col("position").cast("int"))
+
+
+def dataset_overview(datasets: DataFrame, runs: DataFrame, hourly: DataFrame, rejections: DataFrame,
+                     alerts: DataFrame) -> DataFrame:
+    """Per registered dataset: its runs' status, its totals, and how many rejections and alerts are stored.
+
+    The last three are stored tables. Each is summed per dataset first, so one of them never multiplies
+    the figures of another.
+    """
+    totals = hourly.groupBy("dataset_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("trip_count", "total_distance_milli_miles", "total_fare_cents")],
+        F.count_distinct("pickup_zone_id").alias("zone_count"))
+    rows = datasets.select(F.col("id").alias("dataset_id"), "filename").join(dataset_status(datasets, runs), "dataset_id")
+    for counted in (totals, *[table.groupBy("dataset_id").agg(F.count(F.lit(1)).alias(name))
+                              for name, table in (("rejections", rejections), ("alerts", alerts))]):
+        rows = rows.join(counted, "dataset_id", "left")
+    figures = ("trip_count", "total_distance_milli_miles", "total_fare_cents", "zone_count", "rejections", "alerts")
+    return rows.select("dataset_id", "filename", "has_completed_run", "latest_run_state",
+                       *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in figures])

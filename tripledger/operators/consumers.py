@@ -40,57 +40,72 @@ _BUCKET = T.StructField(BUCKET, T.IntegerType())
 _VERDICT = ("role", "outcome", "first")
 
 
-def _stored_decisions(store: TableStore, batch: str, arrived: DataFrame) -> DataFrame | None:
-    """What earlier batches decided about the subjects of ``arrived``, with the batch; None if nothing."""
+def _stored_decisions(store: TableStore, batch: str, arrived: DataFrame, again: bool) -> DataFrame | None:
+    """What earlier batches decided about the subjects of ``arrived``, with the batch; None if nothing.
+
+    A record taken in ``again`` may have had another subject when it could not be read.
+    """
     if not store.exists("decisions"):
         return None
     # The columns of arrived records and what ``decide`` adds to them.
     schema = T.StructType([*arrived.schema.fields, *schemas.VERDICT.fields, _BUCKET])
     stored = corrections.live(store, "decisions", schema, "subject", exclude_batch=batch, with_batch=True)
-    found = corrections.matching(stored, arrived, ["subject"]).drop(BUCKET)
+    subjects = arrived.select("subject")
+    if again:
+        subjects = subjects.union(arrived.select(F.concat_ws("/", *ledger.POSITION)))
+    found = corrections.matching(stored, subjects, ["subject"]).drop(BUCKET)
     return None if found.isEmpty() else found
 
 
-def _merged(store: TableStore, arrived: DataFrame, stored: DataFrame,
-            batch: str) -> tuple[DataFrame, DataFrame | None]:
+def _merged(store: TableStore, arrived: DataFrame, stored: DataFrame, batch: str,
+            again: bool) -> tuple[DataFrame, DataFrame | None]:
     """(decisions to store, earlier decisions to withdraw if any) after deciding both inputs together.
 
-    A position met before is not a new record. Subjects whose stored decisions all hold only get the
-    new ones; the others are withdrawn and written anew as a whole.
+    A position met before is not a new record, unless it is taken in ``again`` to replace its earlier
+    decision. Subjects whose stored decisions all hold only get the new ones; the others are withdrawn and
+    written anew as a whole.
     """
-    before = F.struct(BATCH, *_VERDICT).alias("before")
-    known = stored.select(*arrived.columns, before)
-    new = arrived.join(stored.select(*ledger.POSITION), list(ledger.POSITION), "left_anti")
+    position = list(ledger.POSITION)
+    known = stored.select(*arrived.columns, F.struct(BATCH, *_VERDICT).alias("before"))
+    replaced = known.join(arrived.select(*position), position, "left_semi").select(*known.columns) if again else None
+    if again:
+        known = known.join(arrived.select(*position), position, "left_anti").select(*known.columns)
+        new = arrived
+    else:
+        new = arrived.join(stored.select(*position), position, "left_anti")
     both = known.unionByName(new.withColumn("before", F.lit(None).cast(known.schema["before"].dataType)))
     store.write("reviewed", ledger.decide(both), batch)
     reviewed = store.read_batch("reviewed", batch)
     was_stored, holds = F.col("before").isNotNull(), F.lit(True)
     for name in _VERDICT:
         holds &= F.col(name).eqNullSafe(F.col(f"before.{name}"))
-    store.write("reopened", reviewed.filter(was_stored & ~holds).select("subject").distinct(), batch)
+    changed = reviewed.filter(was_stored & ~holds).select("subject")
+    store.write("reopened", (changed.union(replaced.select("subject")) if again else changed).distinct(), batch)
     reopened = store.read_batch("reopened", batch)
     if reopened.isEmpty():
         return reviewed.filter(~was_stored).drop("before"), None
     marked = reviewed.join(small_dimension(reopened.withColumn("reopened", F.lit(True))), "subject", "left")
+    withdrawn = marked.filter(was_stored & F.col("reopened")).select(*known.columns)
     return (marked.filter(~was_stored | F.col("reopened")).drop("before", "reopened"),
-            marked.filter(was_stored & F.col("reopened")))
+            withdrawn.unionByName(replaced) if again else withdrawn)
 
 
 def process_analytics_batch(store: TableStore, records: DataFrame, runs: DataFrame, datasets: DataFrame, batch: str,
                             versions: Sequence[str] = (config.ENVELOPE_VERSION,), turn: int = 0) -> None:
     """Decide one batch of log records and write its ledger, trips, rejections, dead letters, stats.
 
-    Records of a higher ``turn`` count as arriving after all records of lower ones, whatever their time.
+    With a ``turn`` above 0, quarantined records are taken in again: what is decided now replaces their
+    earlier decisions, and they count as arriving after all records of lower turns, whatever their time.
     """
     if not store.begin(batch):
         return
     store.write("gated", ledger.gate(records, runs, datasets, versions, turn), batch)
     arrived = store.read_batch("gated", batch)
-    stored, withdrawn = _stored_decisions(store, batch, arrived), None
+    stored, withdrawn = _stored_decisions(store, batch, arrived, again=turn > 0), None
     if stored is None:
         decided = ledger.decide(arrived)
     else:
-        decided, withdrawn = _merged(store, arrived, stored, batch)
+        decided, withdrawn = _merged(store, arrived, stored, batch, again=turn > 0)
     # A retry never becomes a claim again, since claims only move to earlier records.
     store.write("decisions", decided.filter("role is null or role != 'RETRY'"), batch, bucket_by=["subject"])
     decided = store.read_batch("decisions", batch)
@@ -121,6 +136,27 @@ def analytics_table(store: TableStore, table: str) -> DataFrame:
     return corrections.live(store, table, schema)
 
 
+def outcome_changes(store: TableStore, batch: str) -> DataFrame:
+    """The outcome rows that ``batch`` added or corrected: their outcome before, null if new, and after.
+
+    Both outcomes are equal where only the claiming record is another one.
+    """
+    keys, facts = ["run_id", "event_id"], ["dataset_id", "outcome", "reason_code", *ledger.POSITION]
+    after = store.read_batch("outcomes", batch).select(*keys, F.struct(*facts).alias("after"))
+    # Only rows that this batch has withdrawn can have the same key.
+    earlier = store.at(batch).read("outcomes", schemas.OUTCOMES, exclude_batch=batch, with_batch=True)
+    if store.exists(corrections.WITHDRAWN):
+        withdrawn = store.read_batch(corrections.WITHDRAWN, batch).select(
+            F.col("subject").alias("event_id"), F.col("written_by").alias(BATCH))
+        before = earlier.join(small_dimension(withdrawn), ["event_id", BATCH], "left_semi")
+    else:
+        before = earlier.limit(0)
+    both = after.join(before.select(*keys, F.struct(*facts).alias("before")), keys, "left")
+    return both.filter(~F.col("after").eqNullSafe(F.col("before"))).select(
+        *keys, "after.dataset_id", F.col("before.outcome").alias("outcome_before"),
+        F.col("after.outcome").alias("outcome_after"))
+
+
 def process_alerts_batch(store: TableStore, records: DataFrame, alert_rules: DataFrame, batch: str) -> None:
     """Evaluate one batch with the rules as they are now; store new alerts, outcomes, dead letters."""
     if not store.begin(batch):

@@ -7,7 +7,7 @@ Readers leave withdrawn rows out. Corrections are rare, so the list stays small
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,3 +39,21 @@ def matching(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFr
     """
     buckets = [row[0] for row in keys.select(bucket_of(*columns)).distinct().collect()]
     return relevant_history(rows.filter(F.col(BUCKET).isin(buckets)), keys, list(columns))
+
+
+def copy_tables(source: TableStore, target: TableStore, tables: Mapping[str, tuple[str, Sequence[str]]],
+                batch: str) -> None:
+    """Write what ``source`` now holds into ``target`` as one batch whose tables appear together.
+
+    ``tables`` gives the column that withdrawn rows are found by and the columns of the buckets, if any.
+    This is a backup, its restoration, and also a way to merge many small batches.
+    """
+    source = source.at()
+    if not target.begin(batch):
+        return
+    for table, (subject, buckets) in tables.items():
+        if source.exists(table):
+            schema = source.schema_of(table)
+            rows = live(source, table, schema, subject) if subject else source.read(table, schema)
+            target.write(table, rows, batch, bucket_by=buckets)
+    target.publish(batch)

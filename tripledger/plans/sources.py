@@ -139,6 +139,59 @@ def rejection_trend(spark: SparkSession, data_dir: str, time_zone: str = config.
     return trend.filter("reason_code is not null").withColumn("share", F.col("rejections") / F.col("source_rows"))
 
 
+# What makes two rows the same trip, whatever file and row they come from.
+TRIP_CONTENT = ("pickup_at", "dropoff_at", "pickup_zone_id", "dropoff_zone_id", "distance_milli_miles", "fare_cents")
+
+
+def trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(trip content, source_sha256, n): how many accepted rows of each trip file hold each trip.
+
+    Files with equal bytes have one hash, and count once.
+    """
+    approved, counted = zones(spark, data_dir), []
+    for table in (*RAW_TABLES, *tables.MONTHLY_TRIP_RECORDS):
+        rows = trip_files.scan_trip_source(spark, tables.table_path(data_dir, table))
+        paths = tables.table_path(data_dir, table)
+        trips = norm.accepted(norm.normalize_trips(trip_files.with_source_hash(spark, rows, paths), approved,
+                                                   keep=("source_path",)))
+        counted.append(trips.groupBy(*TRIP_CONTENT, "source_sha256", "source_path").agg(F.count(F.lit(1)).alias("n")))
+    return _union(counted).groupBy(*TRIP_CONTENT, "source_sha256").agg(F.max("n").alias("n"))
+
+
+def consolidate_trips(by_file: DataFrame) -> DataFrame:
+    """One row per trip of ``trips_by_file``: its repeats within one file count, its further files do not."""
+    return by_file.groupBy(*TRIP_CONTENT).agg(F.max("n").alias("copies"), F.count(F.lit(1)).alias("files"))
+
+
+def file_overlaps(by_file: DataFrame) -> DataFrame:
+    """Per pair of files that share trips: how many, and how many rows of each file hold them.
+
+    Trips are first counted per set of files that hold them. There are few different sets, so the pairs
+    within a set are listed once, not for every trip.
+    """
+    held = by_file.groupBy(*TRIP_CONTENT).agg(F.array_sort(F.collect_list(F.struct("source_sha256", "n"))).alias("held"))
+    shared = held.filter(F.size("held") > 1).select(F.col("held.source_sha256").alias("files"), F.posexplode("held"))
+    per_set = shared.groupBy("files", "pos").agg(F.count(F.lit(1)).alias("trips"), F.sum("col.n").alias("rows"))
+    sets = per_set.groupBy("files").agg(F.max("trips").alias("trips"),
+                                        F.array_sort(F.collect_list(F.struct("pos", "rows"))).alias("rows"))
+    first = sets.select("files", "trips", "rows", F.posexplode("files").alias("i", "first_sha256"))
+    pairs = first.select("i", "first_sha256", "trips", "rows", F.posexplode("files").alias("j", "second_sha256"))
+    rows_of = lambda place: F.col("rows")[F.col(place)]["rows"]
+    return pairs.filter("i < j").groupBy("first_sha256", "second_sha256").agg(
+        F.sum("trips").alias("shared_trips"), F.sum(rows_of("i")).alias("first_rows"),
+        F.sum(rows_of("j")).alias("second_rows"))
+
+
+def source_file_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that several trip files share, which totals over files would count several times."""
+    return file_overlaps(trips_by_file(spark, data_dir))
+
+
+def consolidate_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips of all files, with those delivered in several files counted once."""
+    return consolidate_trips(trips_by_file(spark, data_dir))
+
+
 def source_hourly_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly zone statistics per raw file, straight from its accepted rows."""
     return stats.hourly_zone_stats(accepted_trips(spark, data_dir), group="source_sha256")

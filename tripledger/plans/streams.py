@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripledger.operators import consumers, stats
 from tripledger.plans import alerts, log
@@ -63,3 +64,13 @@ def stream_source_files(spark: SparkSession, data_dir: str, store: TableStore |
                                   tables.table_path(data_dir, tables.ZONE_LOOKUP), store,
                                   store.path(f"_checkpoint-{name}files"), name=name)
     return streaming.replayed_files(store)
+
+
+def archive_event_log(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Per topic, day and partition: what the archive of the log holds once all records are in it."""
+    store = store or new_store(spark, "log-archive")
+    streaming.run_archive(spark, tables.table_path(data_dir, tables.EVENT_LOG), store.path("archive"),
+                          store.path("_checkpoint"))
+    return streaming.archived_log(spark, store.path("archive")).groupBy("topic", "log_date", "partition").agg(
+        F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("value_bytes"))

@@ -139,6 +139,11 @@ class TableStore:
             rows = rows.filter(F.col(BATCH) != exclude_batch)
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in wanted.fields])
 
+    def schema_of(self, table: str) -> T.StructType:
+        """The columns of a stored table, without those it is partitioned by."""
+        fields = self._schemas.get(table) or self.spark.read.parquet(self.path(table)).schema
+        return T.StructType([field for field in fields if field.name not in (BATCH, BUCKET)])
+
     def read_all(self, table: str) -> DataFrame:
         """Every column of ``table`` over all batches, without the batch column."""
         return self._visible(self._scan(table)).drop(BATCH)
