@@ -77,16 +77,16 @@ def test_no_words(spark):
 
 
 def test_cells_reach_every_near_word(monkeypatch):
-    """With many small cells, every near pair still meets in the longer or equal word's cell."""
+    """With many small cells, every near pair still meets in the cell of one of the two."""
     monkeypatch.setattr(variants, "CELL_WORDS", 8)
     words = sorted({word for text in made_up_texts(4, 80) for word in text.lower().split() if len(word) == 8})
     cells = variants.Cells(words, {8: len(words)})
     assert cells.count > 8
     counts = variants.letter_counts(variants.codes_of(words))
-    home = {row: cell for cell, rows in cells.reached(counts, 8, 0, 0) for row in rows.tolist()}
+    home = {row: cell for cell, rows, *_ in cells.reached(counts, 8, 0, 0) for row in rows.tolist()}
     assert sorted(home) == list(range(len(words)))
-    reached = {(row, cell) for cell, rows in cells.reached(counts, 8, 1, 1) for row in rows.tolist()}
+    reached = {(row, cell) for cell, rows, *_ in cells.reached(counts, 8, 1, 1) for row in rows.tolist()}
     codes = variants.codes_of(words)
     for row in range(len(words)):
         for other in np.flatnonzero((codes != codes[row]).sum(axis=1) == 1).tolist():
-            assert (row, home[other]) in reached
+            assert (row, home[other]) in reached or (other, home[row]) in reached

@@ -31,7 +31,7 @@ LOSS = 31
 
 # Cells hold about so many words of one length; the cuts between them come from a sample of words,
 # which has no influence on the result.
-CELL_WORDS = 30_000
+CELL_WORDS = 15_000
 SAMPLE_WORDS = 100_000
 LEAF = 128
 # Words that a task counts before it hands them on.
@@ -87,9 +87,10 @@ def codes_of(words: list[str]) -> np.ndarray:
 
 
 def letter_counts(codes: np.ndarray) -> np.ndarray:
-    """How often each word holds each letter."""
+    """How often each word holds each letter, in the smallest type that has room."""
     cells = _COLUMN[codes] + np.arange(len(codes))[:, None] * len(_LETTERS)
-    return np.bincount(cells.ravel(), minlength=len(codes) * len(_LETTERS)).reshape(len(codes), -1)
+    counts = np.bincount(cells.ravel(), minlength=len(codes) * len(_LETTERS)).reshape(len(codes), -1)
+    return counts.astype(np.min_scalar_type(codes.shape[1]))
 
 
 def cut_of(counts: np.ndarray) -> tuple[int, int] | None:
@@ -107,10 +108,11 @@ def sides(values: np.ndarray, cut: int, gains: np.ndarray, losses: np.ndarray):
     """For the left and the right side of a split: (who has near words there, gains and losses left).
 
     ``values`` are the words' counts of the split's letter, ``gains`` and ``losses`` how many letters
-    they may still gain and lose.
+    they may still gain and lose. A word gains first: of two words of one length that a split parts, only
+    the one on its left looks for the other.
     """
     left, right = values <= cut, values > cut
-    down, up = (values == cut + 1) & (losses > 0), (values == cut) & (gains > 0)
+    down, up = (values == cut + 1) & (losses > 0) & (gains == 0), (values == cut) & (gains > 0)
     return ((left | down, gains, losses - down), (right | up, gains - up, losses))
 
 
@@ -135,8 +137,8 @@ class Cells:
         return (*cut, self._grown(counts[~right], size * (1 - right.mean())),
                 self._grown(counts[right], size * right.mean()))
 
-    def reached(self, counts: np.ndarray, length: int, gains: int, losses: int) -> Iterator[tuple[int, np.ndarray]]:
-        """(cell, which of the words) for every cell of words of ``length`` that may hold near ones."""
+    def reached(self, counts: np.ndarray, length: int, gains: int, losses: int) -> Iterator[tuple]:
+        """(cell, which of the words, gains and losses left) for every cell of ``length`` that may hold near ones."""
         if length not in self.trees:
             return
         every = np.arange(len(counts))
@@ -144,7 +146,7 @@ class Cells:
         while open_nodes:
             node, words, gain, loss = open_nodes.pop()
             if isinstance(node, int):
-                yield node, words
+                yield node, words, gain, loss
                 continue
             letter, cut, *below = node
             for child, (there, gain_left, loss_left) in zip(below, sides(counts[words, letter], cut, gain, loss)):
@@ -152,11 +154,13 @@ class Cells:
                     open_nodes.append((child, words[there], gain_left[there], loss_left[there]))
 
 
-def near_by_counts(members: np.ndarray, asking: np.ndarray, losses: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (row of ``asking``, row of ``members``) whose counts differ by one gained letter and ``losses`` lost."""
-    change = 1 + losses
-    asked = np.arange(len(asking))
-    nodes = [(np.arange(len(members)), asked, np.ones(len(asking), int), np.full(len(asking), losses))]
+def near_by_counts(members: np.ndarray, asking: np.ndarray, gains: np.ndarray, losses: np.ndarray,
+                   change: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs (row of ``asking``, row of ``members``) whose counts differ by ``change`` letters in all.
+
+    The third array tells where no split has parted the two, so that each may have found the other.
+    """
+    nodes = [(np.arange(len(members)), np.arange(len(asking)), gains, losses)]
     while nodes:
         inside, words, gain, loss = nodes.pop()
         cut = cut_of(members[inside]) if len(inside) > LEAF else None
@@ -168,14 +172,16 @@ def near_by_counts(members: np.ndarray, asking: np.ndarray, losses: int) -> Iter
                 if len(part) and there.any():
                     nodes.append((part, words[there], gain_left[there], loss_left[there]))
             continue
-        # Sums of squared differences of counts: 1 for a gained letter, 2 with another one lost.
-        rows = members[inside].astype(np.float64)
+        # Sums of squared differences of counts: 1 for a gained letter, 2 with another one lost. They are
+        # exact in single precision as long as no count reaches a thousand.
+        exact = np.float32 if members.dtype == np.uint8 else np.float64
+        rows = members[inside].astype(exact)
         for start in range(0, len(words), 4096):
             block = words[start:start + 4096]
-            counts = asking[block].astype(np.float64)
+            counts = asking[block].astype(exact)
             distance = (counts ** 2).sum(axis=1)[:, None] + (rows ** 2).sum(axis=1) - 2 * counts @ rows.T
             a, b = np.nonzero(distance == change)
-            yield block[a], inside[b]
+            yield block[a], inside[b], gain[start:start + 4096][a] > 0
 
 
 def one_edit_apart(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -199,17 +205,18 @@ def _near_words(cell: pd.DataFrame) -> pd.DataFrame:
         for length, asking in cell.groupby(cell["word"].str.len()):
             names, ns = asking["word"].to_numpy(), asking["n"].to_numpy()
             other_codes = codes_of(names.tolist())
-            for a, b in near_by_counts(members, letter_counts(other_codes), losses=int(length == codes.shape[1])):
+            same = length == codes.shape[1]
+            for a, b, together in near_by_counts(members, letter_counts(other_codes), asking["gains"].to_numpy(),
+                                                 asking["losses"].to_numpy(), change=1 + same):
                 # Long words and many pairs are compared piece by piece.
                 step = max(1, (1 << 22) // codes.shape[1])
                 for start in range(0, len(a), step):
-                    x, y = a[start:start + step], b[start:start + step]
+                    x, y, both = a[start:start + step], b[start:start + step], together[start:start + step]
+                    if same:
+                        once = ~both | (names[x] < words[y])
+                        x, y = x[once], y[once]
                     near = one_edit_apart(other_codes[x], codes[y])
                     x, y = x[near], y[near]
-                    if length == codes.shape[1]:
-                        # Words of one length find each other from both sides.
-                        once = names[x] < words[y]
-                        x, y = x[once], y[once]
                     found.append(pd.DataFrame({"word": names[x], "n": ns[x], "other": words[y], "other_n": counts[y]}))
     return pd.concat(found) if found else pd.DataFrame({"word": [], "n": [], "other": [], "other_n": []}).astype(
         {"word": str, "n": int, "other": str, "other_n": int})
@@ -226,16 +233,17 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             for size, group in batch.groupby(batch["word"].str.len()):
                 counts = letter_counts(codes_of(group["word"].tolist()))
-                home = {cell: set(rows.tolist()) for cell, rows in cells.reached(counts, size, 0, 0)}
                 for longer in (0, 1):
-                    for cell, rows in cells.reached(counts, size + longer, 1, 1 - longer):
-                        # A word may reach a cell in two ways.
-                        rows = np.unique(rows)
-                        own = np.isin(rows, list(home.get(cell, ()))) if not longer else np.zeros(len(rows), bool)
-                        yield group.iloc[rows].assign(cell=cell, own=own)
-
-    placed = words.select("word", "n").mapInPandas(place, "word string, n long, cell long, own boolean")
-    return placed.groupBy("cell").applyInPandas(_near_words, "word string, n long, other string, other_n long")
+                    for cell, rows, gains, losses in cells.reached(counts, size + longer, 1, 1 - longer):
+                        # A word of this length that has crossed no split is at home.
+                        yield group.iloc[rows].assign(cell=cell, gains=gains, losses=losses, own=(gains > 0) & (not longer))
+
+    placed = words.select("word", "n").mapInPandas(
+        place, "word string, n long, cell long, gains long, losses long, own boolean")
+    # Cells take long for their size, so they are not put together into few tasks.
+    return placed.repartition(cells.count, "cell").groupBy("cell").applyInPandas(
+        _near_words, "word string, n long, other string, other_n long") if cells.count else placed.select(
+        "word", "n", F.col("word").alias("other"), F.col("n").alias("other_n"))
 
 
 def with_roots(forms: DataFrame) -> DataFrame:
