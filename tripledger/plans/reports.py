@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger import config
-from tripledger.operators import catalog, ledger, stats
+from tripledger.operators import catalog, consumers, ledger, stats
 from tripledger.plans import log
 
 UTC = dt.timezone.utc
@@ -142,11 +142,10 @@ def reconcile_tables(outcomes: DataFrame, trips: DataFrame, rejections: DataFram
 
 
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcomes, stored trips, rejections and hourly stats checked against each other."""
-    decided = log.decisions(spark, data_dir)
-    trips = ledger.stored_trips(decided)
-    return reconcile_tables(ledger.outcome_ledger(decided), trips, ledger.stored_rejections(decided),
-                            stats.hourly_zone_stats(trips))
+    """Outcomes, trips, rejections and hourly stats as the consumer stored them, checked against each other."""
+    store = log.stored_analytics(spark, data_dir)
+    return reconcile_tables(*[consumers.analytics_table(store, name)
+                              for name in ("outcomes", "trips", "rejections", "hourly_stats")])
 
 
 # Reference SQL of dataset_status over the datasets and replay_runs tables, for tests.
