@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 
 from test_ledger import DATASETS, RUNS, make_log
@@ -11,8 +12,6 @@ from tripledger import schemas
 from tripledger.operators import lifecycle
 from tripledger.plans import jobs
 
-import json
-
 REQUESTS = "request_id long, run_id string, dataset_id string, action string, expected_count long, requested_at timestamp"
 STATES = {"r1": "RUNNING", "r2": "CREATED", "r3": "CREATED", "r4": "COMPLETED"}
 

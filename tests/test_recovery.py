@@ -36,10 +36,10 @@ def made_up_folder(spark, folder):
 
 
 def test_redrive(spark, tmp_path):
-    small_dir = made_up_folder(spark, tmp_path)
-    store = jobs.rebuild_analytics(spark, small_dir)
+    folder = made_up_folder(spark, tmp_path)
+    store = jobs.rebuild_analytics(spark, folder)
     before = tables_of(store)
-    gated = ledger.gate(log.log_records(spark, small_dir), log.runs(spark, small_dir), log.datasets(spark, small_dir),
+    gated = ledger.gate(log.log_records(spark, folder), log.runs(spark, folder), log.datasets(spark, folder),
                         (config.ENVELOPE_VERSION, VERSION)).collect()
     quarantined = {(r.topic, r.partition, r.offset) for r in before["dead_letters"]}
     outcomes = {(r.run_id, r.event_id) for r in before["outcomes"]}
@@ -59,7 +59,7 @@ def test_redrive(spark, tmp_path):
             want[position] = "REJECTED" if r.kind == config.KIND_REJECTION else "DUPLICATE" if known else "ACCEPTED"
             if r.kind == config.KIND_TRIP:
                 accepted.add((r.dataset_id, r.event_id))
-    got = {(r.topic, r.partition, r.offset): r.result for r in recovery.redrive(spark, small_dir, store, [VERSION]).collect()}
+    got = {(r.topic, r.partition, r.offset): r.result for r in recovery.redrive(spark, folder, store, [VERSION]).collect()}
     assert got == want and set(want.values()) == {"ACCEPTED", "DUPLICATE", "REJECTED", "RETRY", "FAILED"}
     after = tables_of(store)
     assert {(r.run_id, r.event_id) for r in after["outcomes"]} == outcomes
@@ -67,7 +67,7 @@ def test_redrive(spark, tmp_path):
     assert sum(r.trip_count for r in after["hourly_stats"]) == len(accepted)
     failed = {position for position, result in want.items() if result == "FAILED"}
     assert {(r.topic, r.partition, r.offset) for r in after["dead_letters"]} == failed
-    again = recovery.redrive(spark, small_dir, store, [VERSION], turn=2).collect()
+    again = recovery.redrive(spark, folder, store, [VERSION], turn=2).collect()
     assert {r.result for r in again} == {"FAILED"} and len(again) == len(failed)
     assert tables_of(store) == after
 
