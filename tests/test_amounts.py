@@ -124,3 +124,20 @@ def test_float_reference(spark):
     for v, (value, _, _) in zip(values, got):
         assert value == expected_scaled(repr(v), 3, True), v
     assert not math.isnan(values[0])
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.one_of(st.floats(allow_nan=False, allow_infinity=False),
+                          st.floats(-1e6, 1e6), st.integers(-10 ** 9, 10 ** 9).map(lambda n: n / 2000)),
+                min_size=50, max_size=200))
+def test_any_double_equals_its_decimal_text(spark, values):
+    got = convert(spark, values, T.DoubleType(), 3, non_negative=False)
+    for value, (scaled, reason, _) in zip(values, got):
+        want = expected_scaled(repr(value), 3, non_negative=False)
+        assert (reason == "BAD") if want == "reject" else ((scaled, reason) == (want, None)), value
+
+
+def test_whole_numbers_are_scaled_and_bounded(spark):
+    got = convert(spark, [7, -7, 2 ** 62, None], T.LongType(), 3, non_negative=True)
+    assert got == [(7000, None, None)] + [(None, "BAD", "value is outside the accepted domain")] * 2 + [
+        (None, "BAD", "value is required")]

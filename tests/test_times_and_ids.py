@@ -97,3 +97,13 @@ def test_alert_id_vector(spark):
     df = spark.createDataFrame([("evt123", "high_fare", 1)], "e string, r string, v int")
     got = df.select(rules.alert_id(F.col("e"), F.col("r"), F.col("v")).alias("a")).first().a
     assert got == "9b156e785c3c21e87782494b7f9b5ff83c541ab2bf3cad442e194b8d1f1863f3"
+
+
+def test_every_hour_of_many_years_against_zoneinfo(spark):
+    # Years within and outside those whose clock changes the plan knows.
+    walls = [dt.datetime(year, month, 1) + dt.timedelta(hours=h, minutes=30)
+             for year in (1975, 1999, 2006, 2007, 2049, 2050, 2060) for month in (3, 4, 10, 11) for h in range(0, 744)]
+    for wall, row in zip(walls, localize(spark, walls)):
+        want = reference(wall)
+        got = row.reason_code or dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=row.micros)
+        assert got == want, wall

@@ -12,6 +12,10 @@ stays small.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import cache
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +24,10 @@ from tripledger.functions import text
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType)
+# Years whose clock changes are known when the plan is made; times outside them are tested one by one.
+_KNOWN_YEARS = (2000, 2050)
+# Any decimal of up to 15 digits survives the way through a double.
+_EXACT_DOUBLE = 1e15
 
 
 def checked(value: Column, reason: Column, detail: Column) -> Column:
@@ -27,16 +35,24 @@ def checked(value: Column, reason: Column, detail: Column) -> Column:
     return F.struct(value.alias("value"), reason.alias("reason_code"), detail.alias("detail"))
 
 
-def first_failure(value: Column, failures: list[tuple[Column, str, Column | str]]) -> Column:
-    """The value, or the first failing (condition, code, detail) with a null value."""
-    if not failures:
-        return checked(value, F.lit(None).cast("string"), F.lit(None).cast("string"))
-    reason = detail = None
-    for condition, code, message in failures:
+def with_first_failure(df: DataFrame, out: str, value: Column,
+                       failures: list[tuple[Column, str, Column | str]]) -> DataFrame:
+    """Add ``out``: the value, or the first failing (condition, code, detail) with a null value.
+
+    The conditions are tested once, in a projection of their own.
+    """
+    failed = f"{out}__failed"
+    first = F.lit(None).cast("int")
+    for i, (condition, _, _) in reversed(list(enumerate(failures))):
+        first = F.when(condition, F.lit(i)).otherwise(first)
+    reason = detail = F.lit(None).cast("string")
+    for i, (_, code, message) in enumerate(failures):
         message = message if isinstance(message, Column) else F.lit(message)
-        reason = F.when(condition, F.lit(code)) if reason is None else reason.when(condition, F.lit(code))
-        detail = F.when(condition, message) if detail is None else detail.when(condition, message)
-    return checked(F.when(reason.isNull(), value), reason, detail)
+        reason = F.when(F.col(failed) == i, F.lit(code)).otherwise(reason)
+        detail = F.when(F.col(failed) == i, message).otherwise(detail)
+    known = F.col(failed).isNull()
+    return df.withColumn(failed, first).withColumn(out, checked(
+        F.when(known, value), F.when(~known, reason), F.when(~known, detail))).drop(failed)
 
 
 def epoch_micros_of_wall(wall: Column) -> Column:
@@ -51,6 +67,26 @@ def wall_iso_text(wall: Column) -> Column:
     return F.when(micros == 0, base).otherwise(F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
 
 
+@cache
+def _days_near_clock_changes(time_zone: str) -> str:
+    """Days from 1970-01-01 on which the zone's clock changes, each with its neighbours, as an SQL list."""
+    zone = ZoneInfo(time_zone)
+    first, last = (dt.date(year, 1, 1).toordinal() for year in _KNOWN_YEARS)
+    offsets = [dt.datetime.combine(dt.date.fromordinal(day), dt.time(), zone).utcoffset()
+               for day in range(first - 1, last + 2)]
+    changed = [first - 1 + i for i in range(len(offsets) - 1) if offsets[i] != offsets[i + 1]]
+    epoch = dt.date(1970, 1, 1).toordinal()
+    days = sorted({day + near - epoch for day in changed for near in (-1, 0, 1)})
+    return ", ".join(map(str, days)) or "null"
+
+
+def _may_meet_clock_change(source: str, time_zone: str) -> Column:
+    """False only for wall times in ``source`` that the zone surely passes exactly once."""
+    day = f"unix_date(cast(`{source}` as date))"
+    first, last = ((dt.date(year, 1, 1) - dt.date(1970, 1, 1)).days for year in _KNOWN_YEARS)
+    return F.expr(f"coalesce({day} < {first} or {day} >= {last} or {day} in ({_days_near_clock_changes(time_zone)}), false)")
+
+
 def with_localized(df: DataFrame, source: str, out: str, missing_code: str, time_zone: str) -> DataFrame:
     """Add ``out``: the wall-clock time ``source`` in ``time_zone`` as a UTC instant, or a reason.
 
@@ -63,24 +99,25 @@ def with_localized(df: DataFrame, source: str, out: str, missing_code: str, time
     value = F.col(source)
     required = (value.isNull(), missing_code, "timestamp is required")
     if isinstance(dtype, T.TimestampType):
-        return df.withColumn(out, first_failure(value, [required]))
+        return with_first_failure(df, out, value, [required])
     if not isinstance(dtype, T.TimestampNTZType):
-        return df.withColumn(out, first_failure(F.lit(None).cast("timestamp"), [
-            required, (F.lit(True), "UNUSABLE_VALUE", "timestamp is not a datetime")]))
+        return with_first_failure(df, out, F.lit(None).cast("timestamp"), [
+            required, (F.lit(True), "UNUSABLE_VALUE", "timestamp is not a datetime")])
     zone = F.lit(time_zone)
     utc = f"{out}__utc"
     staged = df.withColumn(utc, F.convert_timezone(zone, F.lit("UTC"), value))
     hour = F.expr("INTERVAL 1 HOUR")
+    near = _may_meet_clock_change(source, time_zone)
     back = F.convert_timezone(F.lit("UTC"), zone, F.col(utc))
     ambiguous = (F.convert_timezone(F.lit("UTC"), zone, F.col(utc) + hour) == value) | (
         F.convert_timezone(F.lit("UTC"), zone, F.col(utc) - hour) == value)
     iso = wall_iso_text(value)
-    result = first_failure(F.timestamp_micros(epoch_micros_of_wall(F.col(utc))), [
+    return with_first_failure(staged, out, F.timestamp_micros(epoch_micros_of_wall(F.col(utc))), [
         required,
-        (back != value, "NONEXISTENT_LOCAL_TIMESTAMP", F.concat(F.lit("nonexistent New York wall time: "), iso)),
-        (ambiguous, "AMBIGUOUS_LOCAL_TIMESTAMP", F.concat(F.lit("ambiguous New York wall time: "), iso)),
-    ])
-    return staged.withColumn(out, result).drop(utc)
+        (near & (back != value), "NONEXISTENT_LOCAL_TIMESTAMP",
+         F.concat(F.lit("nonexistent New York wall time: "), iso)),
+        (near & ambiguous, "AMBIGUOUS_LOCAL_TIMESTAMP", F.concat(F.lit("ambiguous New York wall time: "), iso)),
+    ]).drop(utc)
 
 
 def _number_parts(df: DataFrame, clean: str, prefix: str) -> DataFrame:
@@ -123,6 +160,19 @@ def _scaled(prefix: str, scale_digits: int) -> Column:
     return signed.try_cast("bigint")
 
 
+def _scaled_double(value: Column, scale_digits: int) -> Column:
+    """A double's shortest decimal text times 10**scale_digits, rounded half away from zero.
+
+    If the nearest whole number of units, divided again, gives the same double, that number is
+    exact. Only other values go through a decimal.
+    """
+    scale = 10 ** scale_digits
+    units = F.rint(value * F.lit(float(scale)))
+    exact = (F.abs(units) < _EXACT_DOUBLE) & (units / F.lit(float(scale)) == value)
+    rounded = value.try_cast(f"decimal({20 + scale_digits},{scale_digits})") * F.lit(scale)
+    return F.when(exact, units.cast("bigint")).otherwise(rounded.try_cast("bigint"))
+
+
 def with_fixed_point(df: DataFrame, source: str, out: str, scale_digits: int, code: str,
                      required: bool, non_negative: bool) -> DataFrame:
     """Add ``out``: a decimal amount as an exact integer of 10**-scale_digits units.
@@ -133,36 +183,41 @@ def with_fixed_point(df: DataFrame, source: str, out: str, scale_digits: int, co
     """
     dtype = df.schema[source].dataType
     value = F.col(source)
-    clean, prefix = f"{out}__clean", f"{out}__"
+    scaled, outside = f"{out}__scaled", "value is outside the accepted domain"
     failures: list[tuple[Column, str, Column | str]] = []
     if required:
         failures.append((value.isNull(), code, "value is required"))
-    if isinstance(dtype, _FRACTIONAL):
-        widened = value.cast("double")
-        failures.append((F.isnan(widened) | (F.abs(widened) == float("inf")), code, "value must be finite"))
-        staged = df.withColumn(clean, widened.cast("string"))
-    elif isinstance(dtype, _INTEGRAL) or isinstance(dtype, T.DecimalType):
+    if isinstance(dtype, _FRACTIONAL + _INTEGRAL):
+        if isinstance(dtype, _FRACTIONAL):
+            wide = value.cast("double")
+            failures.append((F.isnan(wide) | (F.abs(wide) == float("inf")), code, "value must be finite"))
+            staged = df.withColumn(scaled, _scaled_double(wide, scale_digits))
+        else:
+            staged = df.withColumn(scaled, F.try_multiply(value.cast("bigint"), F.lit(10 ** scale_digits).cast("bigint")))
+        if non_negative:
+            failures.append((value < 0, code, outside))
+        failures.append((value.isNotNull() & F.col(scaled).isNull(), code, outside))
+        return with_first_failure(staged, out, F.col(scaled), failures).drop(scaled)
+
+    clean, prefix = f"{out}__clean", f"{out}__"
+    if isinstance(dtype, T.DecimalType):
         staged = df.withColumn(clean, value.cast("string"))
     elif isinstance(dtype, T.StringType):
         staged = df.withColumn(clean, text.clean_number_text(value))
-        failures.append((value.isNotNull() & text.is_special_text(F.col(clean)), code,
-                         "value is outside the accepted domain"))
+        failures.append((value.isNotNull() & text.is_special_text(F.col(clean)), code, outside))
         failures.append((value.isNotNull() & ~text.is_decimal_text(F.col(clean)), code, "value is not numeric"))
     else:
         staged = df.withColumn(clean, F.lit(None).cast("string"))
         failures.append((value.isNotNull(), code, "value is not numeric"))
     staged = staged.withColumn(f"{prefix}valid", text.is_decimal_text(F.col(clean)))
     staged = _number_parts(staged, clean, prefix)
-    scaled = F.when(F.col(f"{prefix}valid"), _scaled(prefix, scale_digits))
     if non_negative:
         negative = (F.col(f"{prefix}sign") == "-") & (F.col(f"{prefix}digits") != "")
-        failures.append((value.isNotNull() & F.col(f"{prefix}valid") & negative, code,
-                         "value is outside the accepted domain"))
-    staged = staged.withColumn(f"{prefix}scaled", scaled)
-    failures.append((value.isNotNull() & F.col(f"{prefix}scaled").isNull(), code, "value is outside the accepted domain"))
-    result = first_failure(F.col(f"{prefix}scaled"), failures)
-    temp = [clean] + [f"{prefix}{n}" for n in ("valid", "sign", "digits", "shift", "scaled")]
-    return staged.withColumn(out, result).drop(*temp)
+        failures.append((value.isNotNull() & F.col(f"{prefix}valid") & negative, code, outside))
+    staged = staged.withColumn(scaled, F.when(F.col(f"{prefix}valid"), _scaled(prefix, scale_digits)))
+    failures.append((value.isNotNull() & F.col(scaled).isNull(), code, outside))
+    temp = [clean, scaled] + [f"{prefix}{n}" for n in ("valid", "sign", "digits", "shift")]
+    return with_first_failure(staged, out, F.col(scaled), failures).drop(*temp)
 
 
 def with_zone_candidate(df: DataFrame, source: str, out: str, code: str, required: bool) -> DataFrame:
@@ -195,8 +250,8 @@ def with_zone_candidate(df: DataFrame, source: str, out: str, code: str, require
     failures: list[tuple[Column, str, Column | str]] = [(bad, code, "zone is not an integer")]
     if required:
         failures.insert(0, (value.isNull(), code, "zone is not an integer"))
-    result = first_failure(number, failures)
-    return staged.withColumn(out, F.struct(
+    result = F.col(out)
+    return with_first_failure(staged, out, number, failures).withColumn(out, F.struct(
         result["value"].alias("value"),
         F.when(result["reason_code"].isNull(), F.col(number_text)).alias("text"),
         result["reason_code"].alias("reason_code"), result["detail"].alias("detail"),

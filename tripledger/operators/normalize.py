@@ -116,12 +116,11 @@ def normalize_trips(rows: DataFrame, zones: DataFrame, time_zone: str = config.S
         (F.col("distance.reason_code"), F.col("distance.detail")),
         (F.col("fare.reason_code"), F.col("fare.detail")),
     ]
-    reason = F.coalesce(*[code for code, _ in order])
-    detail = F.coalesce(*[message for _, message in order])
-    ok = reason.isNull()
+    staged = staged.withColumn("_reason", F.coalesce(*[code for code, _ in order]))
+    ok = F.col("_reason").isNull()
     return staged.select(
-        "event_id", "source_sha256", "source_row_number",
-        reason.alias("reason_code"), detail.alias("detail"),
+        "event_id", "source_sha256", "source_row_number", F.col("_reason").alias("reason_code"),
+        F.when(~ok, F.coalesce(*[message for _, message in order])).alias("detail"),
         F.when(ok, F.col("pickup.value")).alias("pickup_at"),
         F.when(ok, F.col("dropoff.value")).alias("dropoff_at"),
         F.when(ok, F.col("pu.value")).alias("pickup_zone_id"),
