@@ -34,6 +34,8 @@ def expected_scaled(text: str | None, scale: int, non_negative: bool):
         return "reject"
     if value != 0 and value.adjusted() > 40:
         return "reject"
+    if value == 0 or value.adjusted() < -40:
+        return 0
     with localcontext() as context:
         context.prec = 200
         scaled = (value.copy_abs() * (Decimal(10) ** scale)).quantize(Decimal(1), rounding=ROUND_HALF_UP)
@@ -99,6 +101,7 @@ def test_beyond_64_bits_is_outside_the_domain(spark):
 
 
 numbers = st.one_of(
+    st.sampled_from(["0e99999", "-0.0e9999999", "7e99999", "7e-99999", "-7e-123456789012", "1e00002"]),
     st.decimals(allow_nan=False, allow_infinity=False, min_value=-10 ** 12, max_value=10 ** 12, places=6)
     .map(str),
     st.builds(lambda m, e: f"{m}e{e}", st.integers(-10 ** 6, 10 ** 6), st.integers(-12, 12)),

@@ -69,22 +69,22 @@ def wall_iso_text(wall: Column) -> Column:
 
 @cache
 def _days_near_clock_changes(time_zone: str) -> str:
-    """Days from 1970-01-01 on which the zone's clock changes, each with its neighbours, as an SQL list."""
-    zone = ZoneInfo(time_zone)
-    first, last = (dt.date(year, 1, 1).toordinal() for year in _KNOWN_YEARS)
-    offsets = [dt.datetime.combine(dt.date.fromordinal(day), dt.time(), zone).utcoffset()
-               for day in range(first - 1, last + 2)]
-    changed = [first - 1 + i for i in range(len(offsets) - 1) if offsets[i] != offsets[i + 1]]
-    epoch = dt.date(1970, 1, 1).toordinal()
-    days = sorted({day + near - epoch for day in changed for near in (-1, 0, 1)})
-    return ", ".join(map(str, days)) or "null"
+    """Per known year, an SQL array of the days from 1970-01-01 that are next to a change of the zone's clock."""
+    zone, epoch = ZoneInfo(time_zone), dt.date(1970, 1, 1).toordinal()
+    offset = lambda day: dt.datetime.combine(dt.date.fromordinal(day), dt.time(), zone).utcoffset()
+    years = []
+    for year in range(*_KNOWN_YEARS):
+        days = range(dt.date(year, 1, 1).toordinal() - 1, dt.date(year + 1, 1, 1).toordinal() + 1)
+        near = {day + i - epoch for day in days if offset(day) != offset(day + 1) for i in (-1, 0, 1)}
+        years.append(f"cast(array({', '.join(map(str, sorted(near)))}) as array<int>)")
+    return f"array({', '.join(years)})"
 
 
 def _may_meet_clock_change(source: str, time_zone: str) -> Column:
     """False only for wall times in ``source`` that the zone surely passes exactly once."""
-    day = f"unix_date(cast(`{source}` as date))"
-    first, last = ((dt.date(year, 1, 1) - dt.date(1970, 1, 1)).days for year in _KNOWN_YEARS)
-    return F.expr(f"coalesce({day} < {first} or {day} >= {last} or {day} in ({_days_near_clock_changes(time_zone)}), false)")
+    day = f"cast(`{source}` as date)"
+    return F.expr(f"coalesce(array_contains(get({_days_near_clock_changes(time_zone)}, "
+                  f"year({day}) - {_KNOWN_YEARS[0]}), unix_date({day})), true)")
 
 
 def with_localized(df: DataFrame, source: str, out: str, missing_code: str, time_zone: str) -> DataFrame:
@@ -104,73 +104,47 @@ def with_localized(df: DataFrame, source: str, out: str, missing_code: str, time
         return with_first_failure(df, out, F.lit(None).cast("timestamp"), [
             required, (F.lit(True), "UNUSABLE_VALUE", "timestamp is not a datetime")])
     zone = F.lit(time_zone)
-    utc = f"{out}__utc"
-    staged = df.withColumn(utc, F.convert_timezone(zone, F.lit("UTC"), value))
+    utc, near = f"{out}__utc", f"{out}__near"
+    staged = df.withColumns({utc: F.convert_timezone(zone, F.lit("UTC"), value),
+                             near: _may_meet_clock_change(source, time_zone)})
     hour = F.expr("INTERVAL 1 HOUR")
-    near = _may_meet_clock_change(source, time_zone)
     back = F.convert_timezone(F.lit("UTC"), zone, F.col(utc))
     ambiguous = (F.convert_timezone(F.lit("UTC"), zone, F.col(utc) + hour) == value) | (
         F.convert_timezone(F.lit("UTC"), zone, F.col(utc) - hour) == value)
     iso = wall_iso_text(value)
     return with_first_failure(staged, out, F.timestamp_micros(epoch_micros_of_wall(F.col(utc))), [
         required,
-        (near & (back != value), "NONEXISTENT_LOCAL_TIMESTAMP",
+        (F.col(near) & (back != value), "NONEXISTENT_LOCAL_TIMESTAMP",
          F.concat(F.lit("nonexistent New York wall time: "), iso)),
-        (near & ambiguous, "AMBIGUOUS_LOCAL_TIMESTAMP", F.concat(F.lit("ambiguous New York wall time: "), iso)),
-    ]).drop(utc)
-
-
-def _number_parts(df: DataFrame, clean: str, prefix: str) -> DataFrame:
-    """Add sign, digit string (no leading zeros), and the exponent of the last digit."""
-    pattern = text.DECIMAL_PATTERN
-    staged = df.select("*", *[
-        F.regexp_extract(F.col(clean), pattern, group).alias(f"{prefix}{name}")
-        for group, name in ((1, "sign"), (2, "whole"), (3, "fraction"), (4, "exp"))])
-    exp_text = F.col(f"{prefix}exp")
-    exponent = F.when(exp_text == "", F.lit(0).cast("bigint")).otherwise(F.coalesce(
-        exp_text.try_cast("bigint"),
-        F.when(exp_text.startswith("-"), F.lit(-(10 ** 12))).otherwise(F.lit(10 ** 12))))
-    exponent = F.least(F.greatest(exponent, F.lit(-(10 ** 12))), F.lit(10 ** 12))
-    return staged.select(
-        *[F.col(c) for c in df.columns],
-        F.col(f"{prefix}sign"),
-        F.regexp_replace(F.concat(F.col(f"{prefix}whole"), F.col(f"{prefix}fraction")), r"^0+", "").alias(f"{prefix}digits"),
-        (exponent - F.length(F.col(f"{prefix}fraction"))).alias(f"{prefix}shift"),
-    )
+        (F.col(near) & ambiguous, "AMBIGUOUS_LOCAL_TIMESTAMP", F.concat(F.lit("ambiguous New York wall time: "), iso)),
+    ]).drop(utc, near)
 
 
-def _scaled(prefix: str, scale_digits: int) -> Column:
-    """digits x 10**(shift + scale) as a bigint, rounded half away from zero; null on overflow."""
-    digits = F.col(f"{prefix}digits")
-    shift = F.col(f"{prefix}shift") + F.lit(scale_digits)
-    n = F.length(digits).cast("bigint")
-    integer_digits = n + shift
-    bounded = F.least(F.greatest(integer_digits, F.lit(0)), F.lit(64)).cast("int")
-    grown = F.concat(digits, F.repeat(F.lit("0"), F.least(F.greatest(shift, F.lit(0)), F.lit(64)).cast("int")))
-    head = F.coalesce(F.nullif(F.substring(digits, F.lit(1), bounded), F.lit("")), F.lit("0"))
-    round_digit = F.when(integer_digits >= 0, F.substring(digits, bounded + 1, F.lit(1))).otherwise(F.lit(""))
-    bump = F.when(round_digit >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
-    magnitude = (
-        F.when(n == 0, F.lit(0).cast("decimal(21,0)"))
-        .when(integer_digits > 19, F.lit(None).cast("decimal(21,0)"))
-        .when(shift >= 0, grown.try_cast("decimal(21,0)"))
-        .otherwise(head.try_cast("decimal(21,0)") + bump)
-    )
-    signed = F.when(F.col(f"{prefix}sign") == "-", -magnitude).otherwise(magnitude)
-    return signed.try_cast("bigint")
+def _scaled(number: Column, scale_digits: int) -> Column:
+    """A number or its text times 10**scale_digits, rounded half away from zero; null beyond 64 bits."""
+    rounded = number.try_cast(f"decimal({20 + scale_digits},{scale_digits})")
+    return (rounded * F.lit(10 ** scale_digits)).try_cast("bigint")
 
 
 def _scaled_double(value: Column, scale_digits: int) -> Column:
-    """A double's shortest decimal text times 10**scale_digits, rounded half away from zero.
+    """As ``_scaled``, of a double's shortest decimal text.
 
     If the nearest whole number of units, divided again, gives the same double, that number is
     exact. Only other values go through a decimal.
     """
-    scale = 10 ** scale_digits
-    units = F.rint(value * F.lit(float(scale)))
-    exact = (F.abs(units) < _EXACT_DOUBLE) & (units / F.lit(float(scale)) == value)
-    rounded = value.try_cast(f"decimal({20 + scale_digits},{scale_digits})") * F.lit(scale)
-    return F.when(exact, units.cast("bigint")).otherwise(rounded.try_cast("bigint"))
+    scale = F.lit(float(10 ** scale_digits))
+    units = F.rint(value * scale)
+    exact = (F.abs(units) < _EXACT_DOUBLE) & (units / scale == value)
+    return F.when(exact, units.cast("bigint")).otherwise(_scaled(value, scale_digits))
+
+
+def _scaled_text(clean: Column, scale_digits: int) -> Column:
+    """As ``_scaled``, of cleaned decimal text.
+
+    An exponent of five or more digits is not written out: it makes any number zero or too large.
+    """
+    return (F.when(~text.has_huge_exponent(clean), _scaled(clean, scale_digits))
+            .when(text.is_nearly_zero(clean), F.lit(0).cast("bigint")))
 
 
 def with_fixed_point(df: DataFrame, source: str, out: str, scale_digits: int, code: str,
@@ -182,42 +156,30 @@ def with_fixed_point(df: DataFrame, source: str, out: str, scale_digits: int, co
     tested before rounding) and results beyond signed 64 bits are rejected.
     """
     dtype = df.schema[source].dataType
-    value = F.col(source)
-    scaled, outside = f"{out}__scaled", "value is outside the accepted domain"
+    value, given = F.col(source), F.col(source).isNotNull()
+    scaled, clean, outside = f"{out}__scaled", f"{out}__clean", "value is outside the accepted domain"
     failures: list[tuple[Column, str, Column | str]] = []
     if required:
         failures.append((value.isNull(), code, "value is required"))
-    if isinstance(dtype, _FRACTIONAL + _INTEGRAL):
-        if isinstance(dtype, _FRACTIONAL):
-            wide = value.cast("double")
-            failures.append((F.isnan(wide) | (F.abs(wide) == float("inf")), code, "value must be finite"))
-            staged = df.withColumn(scaled, _scaled_double(wide, scale_digits))
-        else:
-            staged = df.withColumn(scaled, F.try_multiply(value.cast("bigint"), F.lit(10 ** scale_digits).cast("bigint")))
-        if non_negative:
-            failures.append((value < 0, code, outside))
-        failures.append((value.isNotNull() & F.col(scaled).isNull(), code, outside))
-        return with_first_failure(staged, out, F.col(scaled), failures).drop(scaled)
-
-    clean, prefix = f"{out}__clean", f"{out}__"
-    if isinstance(dtype, T.DecimalType):
-        staged = df.withColumn(clean, value.cast("string"))
+    staged, negative = df, value < 0
+    if isinstance(dtype, _FRACTIONAL):
+        wide = value.cast("double")
+        failures.append((F.isnan(wide) | (F.abs(wide) == float("inf")), code, "value must be finite"))
+        units = _scaled_double(wide, scale_digits)
+    elif isinstance(dtype, _INTEGRAL) or isinstance(dtype, T.DecimalType):
+        units = _scaled(value, scale_digits)
     elif isinstance(dtype, T.StringType):
         staged = df.withColumn(clean, text.clean_number_text(value))
-        failures.append((value.isNotNull() & text.is_special_text(F.col(clean)), code, outside))
-        failures.append((value.isNotNull() & ~text.is_decimal_text(F.col(clean)), code, "value is not numeric"))
+        failures.append((given & text.is_special_text(F.col(clean)), code, outside))
+        failures.append((given & ~text.is_decimal_text(F.col(clean)), code, "value is not numeric"))
+        units, negative = _scaled_text(F.col(clean), scale_digits), text.is_negative(F.col(clean))
     else:
-        staged = df.withColumn(clean, F.lit(None).cast("string"))
-        failures.append((value.isNotNull(), code, "value is not numeric"))
-    staged = staged.withColumn(f"{prefix}valid", text.is_decimal_text(F.col(clean)))
-    staged = _number_parts(staged, clean, prefix)
+        failures.append((given, code, "value is not numeric"))
+        units, negative = F.lit(None).cast("bigint"), F.lit(False)
     if non_negative:
-        negative = (F.col(f"{prefix}sign") == "-") & (F.col(f"{prefix}digits") != "")
-        failures.append((value.isNotNull() & F.col(f"{prefix}valid") & negative, code, outside))
-    staged = staged.withColumn(scaled, F.when(F.col(f"{prefix}valid"), _scaled(prefix, scale_digits)))
-    failures.append((value.isNotNull() & F.col(scaled).isNull(), code, outside))
-    temp = [clean, scaled] + [f"{prefix}{n}" for n in ("valid", "sign", "digits", "shift")]
-    return with_first_failure(staged, out, F.col(scaled), failures).drop(*temp)
+        failures.append((negative, code, outside))
+    failures.append((given & F.col(scaled).isNull(), code, outside))
+    return with_first_failure(staged.withColumn(scaled, units), out, F.col(scaled), failures).drop(scaled, clean)
 
 
 def with_zone_candidate(df: DataFrame, source: str, out: str, code: str, required: bool) -> DataFrame:

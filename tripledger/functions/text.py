@@ -1,7 +1,7 @@
 """Reading numbers written as text, exactly, with built-in column expressions.
 
 Numbers arrive as text with padding, exponents and non-ASCII decimal digits. Nothing here
-goes through a binary float: digits are kept as text and scaled by moving the decimal point.
+goes through a binary float: the text is read as a decimal.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ UNICODE_DIGITS, ASCII_DIGITS = _decimal_digit_tables()
 # Unicode white space at either end of a value.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # A decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
 _MANTISSA_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Not-a-number and infinity as text, any case.
 SPECIAL_PATTERN = r"(?i)^[+-]?(inf|infinity|nan[0-9]*|snan[0-9]*)$"
@@ -56,6 +55,21 @@ def is_special_text(clean: Column) -> Column:
     return clean.rlike(SPECIAL_PATTERN)
 
 
+def is_negative(clean: Column) -> Column:
+    """True for cleaned decimal text below zero, however little."""
+    return clean.rlike(r"^-[0.]*[1-9]")
+
+
+def has_huge_exponent(clean: Column) -> Column:
+    """True for an exponent of more than four digits, leading zeros aside."""
+    return clean.rlike(r"[eE][+-]?0*[1-9][0-9]{4}")
+
+
+def is_nearly_zero(clean: Column) -> Column:
+    """True for cleaned decimal text that is zero or has a negative exponent."""
+    return clean.rlike(r"^[+-]?[0.]+[eE]|[eE]-")
+
+
 def _strip_zeros(digits: Column) -> Column:
     return F.regexp_replace(digits, r"^0+", "")
 

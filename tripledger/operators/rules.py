@@ -8,7 +8,7 @@ toward zero; a missing key, empty or null parameters, or a non-number gives the
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +77,61 @@ def alert_id(event_id: Column, rule_id: Column, rule_version: Column) -> Column:
     return F.sha2(F.concat_ws("|", event_id, rule_id, rule_version.cast("string")), 256)
 
 
+def trip_metrics(trips: DataFrame) -> DataFrame:
+    """(kind, metric) of each trip: the number that the rules of each kind compare with their threshold."""
+    return trips.select(F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), metric.cast("bigint").alias("metric")) for kind, metric in (
+            ("HIGH_FARE", F.col("fare_cents")), ("LONG_DISTANCE", F.col("distance_milli_miles")),
+            ("UNUSUAL_DURATION", duration_seconds(F.col("pickup_at"), F.col("dropoff_at"))))])).alias("_m")).select("_m.*")
+
+
+# Values of a metric are first counted in ranges of so many units, then one by one within a range.
+_RANGE = 1 << 16
+
+
+def count_matches(histogram: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule version with ``matches``, the trips it matches whether or not it is enabled.
+
+    ``histogram`` has kind, metric and n, the trips with that value, one row each, as stored. Thresholds
+    are sorted in among the values and read off a running total, so no trip meets a rule. The
+    total runs over ranges of values first, so that no task has to sort all values of a kind.
+    """
+    versions = rules.withColumn("_threshold", rule_threshold(F.col("kind"), F.col("parameters")))
+    # A negative duration is always a match, so no threshold below zero matches more than all.
+    versions = versions.withColumn("_threshold", F.when(
+        F.col("kind") == "UNUSUAL_DURATION", F.greatest("_threshold", F.lit(-1))).otherwise(F.col("_threshold")))
+    thresholds = versions.filter("_threshold is not null").select(
+        "kind", F.col("_threshold").alias("metric"), F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("asked"))
+    marked = histogram.filter("metric is not null").select("kind", "metric", "n", F.lit(False).alias("asked")).unionByName(
+        thresholds.distinct()).withColumn("range", F.shiftright("metric", _RANGE.bit_length() - 1))
+    higher = Window.partitionBy("kind").orderBy(F.col("range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = marked.groupBy("kind", "range").agg(F.sum("n").alias("n"), F.max("asked").alias("asked")).select(
+        "kind", "range", "asked", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("above")).filter("asked")
+    # Equal values come after the threshold, as only larger ones match.
+    within = Window.partitionBy("kind", "range").orderBy(F.col("metric").desc(), F.col("asked").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    read_off = marked.withColumn("_larger", F.sum("n").over(within)).filter("asked").join(
+        ranges.drop("asked"), ["kind", "range"]).select(
+        "kind", F.col("metric").alias("_threshold"), (F.col("above") + F.col("_larger")).alias("_over"))
+    negative = histogram.filter("kind = 'UNUSUAL_DURATION' and metric < 0").groupBy("kind").agg(
+        F.sum("n").alias("_negative"))
+    return (versions.join(read_off, ["kind", "_threshold"], "left").join(F.broadcast(negative), "kind", "left")
+            .withColumn("matches", F.coalesce("_over", F.lit(0)) + F.coalesce("_negative", F.lit(0)))
+            .select(*rules.columns, "matches"))
+
+
+def backtest(before: DataFrame, after: DataFrame, histogram: DataFrame) -> DataFrame:
+    """Per rule version in ``after``: its matches, and how many alerts it adds to or takes from those of ``before``."""
+    keys = ["rule_id", "rule_version"]
+    known = before.select(*keys, F.col("enabled").alias("enabled_before")).dropDuplicates(keys)
+    was, now = F.coalesce("enabled_before", F.lit(False)), F.coalesce("enabled_after", F.lit(False))
+    return (count_matches(histogram, after.dropDuplicates(keys)).withColumnRenamed("enabled", "enabled_after")
+            .join(known, keys, "left").select(
+                *keys, "enabled_before", "enabled_after", "matches",
+                F.when(now & ~was, F.col("matches")).when(was & ~now, -F.col("matches"))
+                .otherwise(F.lit(0)).cast("bigint").alias("alert_change")))
+
+
 def evaluate_rules(trips: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per trip and matching enabled rule version, with alert id and JSON reason.
 

@@ -6,6 +6,8 @@ gate, skips rejections, and evaluates every enabled rule version on each trip.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,6 +143,24 @@ def apply_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("change_id", "verdict", "rule_id", "rule_version", "enabled_after")
 
 
+def backtest_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that the requested rule changes would add or drop on the trips of all raw files.
+
+    The stored rules and alerts stay as they are.
+    """
+    store = TableStore(spark, config.new_run_dir(spark, "backtest"))
+    existing = alert_rules(spark, data_dir)
+    store.write("rule_changes", rules.apply_rule_changes(existing, tables.read_table(
+        spark, data_dir, tables.RULE_CHANGES)), "trial")
+    store.write("rules", rules.updated_rules(existing, store.read_batch("rule_changes", "trial")), "trial")
+    counted = [rules.trip_metrics(norm.accepted(sources.normalize_table(spark, data_dir, table)))
+               .groupBy("kind", "metric").agg(F.count(F.lit(1)).alias("n"))
+               for table in (tables.TRIP_RECORDS, *tables.MONTHLY_TRIP_RECORDS)]
+    store.write("histogram", reduce(DataFrame.unionByName, counted).groupBy("kind", "metric").agg(
+        F.sum("n").alias("n")), "trial")
+    return rules.backtest(existing, store.read_batch("rules", "trial"), store.read_batch("histogram", "trial"))
+
+
 def resolve_rules(spark: SparkSession, data_dir: str, rule_id: str | None = None, version: int | None = None,
                   latest: bool = False) -> DataFrame:
     """All rule versions, by rule id then newest version, with the latest one marked.

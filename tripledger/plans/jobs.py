@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger import config
-from tripledger.operators import consumers, envelopes, replay, runs, stats
+from tripledger.operators import consumers, replay, runs, stats
 from tripledger.operators import normalize as norm
 from tripledger.plans import log, sources
 from tripledger.sources import event_log, tables, trip_files, zone_lookup
@@ -114,10 +114,7 @@ def publish_files(spark: SparkSession, paths: Sequence[str], zone_lookup_path: s
     rows = trip_files.with_source_hash(spark, trip_files.scan_trip_source(spark, list(paths)), list(paths))
     zones = zone_lookup.load_zone_lookup(spark, zone_lookup_path)
     normalized = norm.normalize_trips(rows, zones, keep=("source_path",))
-    derived_dataset = replay.dataset_id_of(F.lit(config.SOURCE_TYPE), F.col("source_sha256"))
-    dataset = F.lit(dataset_id) if dataset_id is not None else derived_dataset
-    run = F.lit(run_id) if run_id is not None else replay.run_id_of(derived_dataset, F.lit(label), F.col("source_path"))
-    keyed = envelopes.encode_envelopes(normalized, dataset, run)
+    keyed = replay.run_envelopes(normalized, label, dataset_id, run_id)
     staged_path = f"{log_path.rstrip('/')}-staged/{uuid.uuid4().hex[:12]}"
     keyed.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 from tripledger import config
 from tripledger.operators import normalize as norm
-from tripledger.operators import stats
+from tripledger.operators import defects, occupancy, stats
 from tripledger.operators.joins import small_dimension
 from tripledger.sources import tables, trip_files, zone_lookup
+from tripledger.sources.store import TableStore
 
 RAW_TABLES = (tables.TRIP_RECORDS, tables.TRIP_RECORDS_TEXT)
 
 
-def raw_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scanned rows of one trip table with their file hash."""
+def raw_rows(spark: SparkSession, data_dir: str, table: str, further: tuple[str, ...] = ()) -> DataFrame:
+    """Scanned rows of one trip table with their file hash, and the ``further`` columns if any."""
     path = tables.table_path(data_dir, table)
-    rows = trip_files.scan_trip_source(spark, path)
+    rows = trip_files.scan_trip_source(spark, path, (*config.REQUIRED_TRIP_COLUMNS, *further))
     return trip_files.with_source_hash(spark, rows, path).drop("source_path")
 
 
@@ -36,6 +37,13 @@ def _wall_time(instant: Column, time_zone: str) -> Column:
         "MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")))
 
 
+def _stored(spark: SparkSession, counts: DataFrame) -> DataFrame:
+    """Counts written once, for steps that use them several times."""
+    store = TableStore(spark, config.new_run_dir(spark, "counts"))
+    store.write("counts", counts, "all")
+    return store.read_batch("counts", "all")
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -192,6 +200,24 @@ def consolidate_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate_trips(trips_by_file(spark, data_dir))
 
 
+def taxis_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, over the trips of all files: how many taxis carried passengers, at the peak and how long."""
+    return occupancy.trips_in_service(consolidate_trip_files(spark, data_dir))
+
+
+def locate_feed_defects(spark: SparkSession, data_dir: str, time_zone: str = config.SOURCE_TIME_ZONE) -> DataFrame:
+    """Per vendor and reason, the day on which its share of rejected rows changed most."""
+    approved, files = zones(spark, data_dir), []
+    for table in (*RAW_TABLES, *tables.MONTHLY_TRIP_RECORDS):
+        rows = raw_rows(spark, data_dir, table, ("VendorID",))
+        rows = rows.withColumn("day", _local_day(rows, time_zone)).withColumn(
+            "vendor_id", F.col("VendorID").cast("bigint"))
+        files.append(norm.normalize_trips(rows, approved, keep=("vendor_id", "day"))
+                     .groupBy("vendor_id", "day", "reason_code").agg(F.count(F.lit(1)).alias("n")))
+    counts = _union(files).groupBy("vendor_id", "day", "reason_code").agg(F.sum("n").alias("n"))
+    return defects.change_days(_stored(spark, counts))
+
+
 def source_hourly_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly zone statistics per raw file, straight from its accepted rows."""
     return stats.hourly_zone_stats(accepted_trips(spark, data_dir), group="source_sha256")

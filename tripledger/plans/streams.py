@@ -8,13 +8,15 @@ the same store and checkpoint, a job resumes instead of starting over.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripledger.operators import consumers, stats
+from tripledger.operators import consumers, envelopes, stats
 from tripledger.plans import alerts, log
-from tripledger.sources import tables, trip_files
+from tripledger.sources import event_log, tables, trip_files
 from tripledger.sources.store import TableStore
 from tripledger.streaming import consumers as streaming
 from tripledger.plans.jobs import new_store
@@ -47,21 +49,39 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "alert_id", "event_id", "rule_id", "rule_version", "dataset_id", "payload")
 
 
+def _files_alike(spark: SparkSession, data_dir: str, names: Sequence[str]) -> Iterator[tuple[str, T.StructType, str]]:
+    """(name, schema, path) of a stream for each physical schema among the trip tables."""
+    alike: dict[str, tuple[T.StructType, list[str]]] = {}
+    for table in names:
+        schema = trip_files.scan_schema(spark, tables.table_path(data_dir, table))
+        alike.setdefault(schema.json(), (schema, []))[1].append(table)
+    for text, (schema, members) in alike.items():
+        # Named by its schema, a stream finds its checkpoint and batches again after a restart.
+        name = f"schema-{hashlib.sha256(text.encode()).hexdigest()[:12]}-"
+        yield name, schema, tables.tables_path(data_dir, members)
+
+
+def stream_publish_trip_files(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Trip files published to a log as they land: the log's records, redeliveries counted once."""
+    store = store or new_store(spark, "stream-publish")
+    for name, schema, path in _files_alike(spark, data_dir, (tables.TRIP_RECORDS, *tables.MONTHLY_TRIP_RECORDS)):
+        streaming.run_file_publication(spark, path, schema, tables.table_path(data_dir, tables.ZONE_LOOKUP),
+                                       store.path("log"), store.path(f"_checkpoint-{name}files"))
+    records = event_log.read_log(spark, store.path("log")).dropDuplicates(["key", "value"])
+    return envelopes.decode_envelopes(records).select(
+        "event_id", "kind", "source_sha256", "source_row_number", "pickup_at", "dropoff_at", "pickup_zone_id",
+        "dropoff_zone_id", "distance_milli_miles", "fare_cents", "reason_code", "detail")
+
+
 def stream_source_files(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Per trip file landing in the data folder: its replay counters, replayed as a stream.
 
     A file stream has one schema, so the files of each physical schema are a stream of their own,
     one after the other into the same store.
     """
-    store, alike = store or new_store(spark, "stream-files"), {}
-    for table in tables.LANDING_TRIP_RECORDS:
-        schema = trip_files.scan_schema(spark, tables.table_path(data_dir, table))
-        alike.setdefault(schema.json(), (schema, []))[1].append(table)
-    for text, (schema, names) in alike.items():
-        # Named by its schema, a stream finds its checkpoint and batches again after a restart.
-        name = f"schema-{hashlib.sha256(text.encode()).hexdigest()[:12]}-"
-        streaming.run_file_replay(spark, tables.tables_path(data_dir, names), schema,
-                                  tables.table_path(data_dir, tables.ZONE_LOOKUP), store,
+    store = store or new_store(spark, "stream-files")
+    for name, schema, path in _files_alike(spark, data_dir, tables.LANDING_TRIP_RECORDS):
+        streaming.run_file_replay(spark, path, schema, tables.table_path(data_dir, tables.ZONE_LOOKUP), store,
                                   store.path(f"_checkpoint-{name}files"), name=name)
     return streaming.replayed_files(store)
 
