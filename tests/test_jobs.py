@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripledger import config
 from tripledger.operators import consumers, envelopes, replay, runs, rules
 from tripledger.plans import jobs, log, sources, streams
-from tripledger.sources import tables, trip_files
+from tripledger.sources import event_log, tables, trip_files
 
 
 def paths(small_dir):
@@ -70,6 +70,18 @@ def test_published_envelopes_decode_to_the_normalized_rows(spark, small_dir, tmp
         decoded.filter(F.col("kind") == "SOURCE_REJECTION").select(*rejected)).count() == 0
 
 
+def test_publication_writes_each_envelope_once(spark, small_dir, tmp_path):
+    files, zones = [f"{small_dir}/trip_records.parquet"], f"{small_dir}/zone_lookup.parquet"
+    log_path = tmp_path / "out" / "log"
+    first = jobs.publish_files(spark, files, zones, str(log_path), label="first")
+    second = jobs.publish_files(spark, files, zones, str(log_path), label="second")
+    assert [path.name for path in log_path.parent.iterdir()] == ["log"]
+    n = spark.read.parquet(files[0]).count()
+    # Each result holds its own publication, not the other one in the same log.
+    assert first.count() == second.count() == n and first.select("value").intersect(second.select("value")).isEmpty()
+    assert event_log.read_log(spark, str(log_path)).count() == 2 * n
+
+
 def test_publish_refuses_empty_ids(spark, small_dir, tmp_path):
     files, zones = paths(small_dir)
     with pytest.raises(Exception):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripledger import schemas
 from tripledger.operators import consumers, ledger
-from tripledger.plans import jobs
+from tripledger.plans import jobs, log
 
 S1, S2 = "a1" * 32, "b2" * 32
 EVENTS = [f"{i:02x}" * 32 for i in range(1, 7)]
@@ -140,3 +140,13 @@ def test_redelivery_changes_nothing(spark):
     once = ledger.outcome_ledger(decide(spark, rows, runs, datasets))
     twice = ledger.outcome_ledger(decide(spark, rows + again, runs, datasets))
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_only_refused_records_carry_key_and_payload_hash(spark, small_dir):
+    decided = log.decisions(spark, small_dir)
+    carried = decided.groupBy("admitted").agg(F.count("key"), F.count("payload_sha256")).collect()
+    assert {tuple(row)[1:] for row in carried if row.admitted} == {(0, 0)}
+    whole = ledger.decide(ledger.gate(log.log_records(spark, small_dir), log.runs(spark, small_dir),
+                                      log.datasets(spark, small_dir)))
+    dead = [ledger.dead_letters(rows) for rows in (decided, whole)]
+    assert dead[0].exceptAll(dead[1]).isEmpty() and dead[0].count() == dead[1].count() > 0

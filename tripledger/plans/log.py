@@ -16,7 +16,7 @@ from tripledger.sources.store import TableStore
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole trip log, spread over the cluster for decoding."""
-    return tables.spread(event_log.read_log(spark, tables.table_path(data_dir, tables.EVENT_LOG)))
+    return event_log.spread(event_log.read_log(spark, tables.table_path(data_dir, tables.EVENT_LOG)))
 
 
 def runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     claims are decided over what was written.
     """
     store = TableStore(spark, config.new_run_dir(spark, "decisions"))
-    store.write("gated", ledger.gate(log_records(spark, data_dir), runs(spark, data_dir),
-                                     datasets(spark, data_dir)), "all")
+    store.write("gated", ledger.for_decisions(ledger.gate(
+        log_records(spark, data_dir), runs(spark, data_dir), datasets(spark, data_dir))), "all")
     return ledger.decide(store.read_batch("gated", "all"))
 
 
