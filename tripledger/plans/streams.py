@@ -67,10 +67,12 @@ def stream_publish_trip_files(spark: SparkSession, data_dir: str, store: TableSt
     for name, schema, path in _files_alike(spark, data_dir, (tables.TRIP_RECORDS, *tables.MONTHLY_TRIP_RECORDS)):
         streaming.run_file_publication(spark, path, schema, tables.table_path(data_dir, tables.ZONE_LOOKUP),
                                        store.path("log"), store.path(f"_checkpoint-{name}files"))
-    records = event_log.read_log(spark, store.path("log")).dropDuplicates(["key", "value"])
-    return envelopes.decode_envelopes(records).select(
-        "event_id", "kind", "source_sha256", "source_row_number", "pickup_at", "dropoff_at", "pickup_zone_id",
-        "dropoff_zone_id", "distance_milli_miles", "fare_cents", "reason_code", "detail")
+    decoded = envelopes.decode_envelopes(event_log.spread(event_log.read_log(spark, store.path("log"))))
+    # Equal records decode to equal fields, so a digest tells them apart once they are decoded, and the
+    # envelopes themselves are not shuffled. The key is the event id, which is also in the value.
+    return decoded.withColumn("_value", F.unhex(F.sha2("value", 256))).select(
+        "_value", "event_id", "kind", "source_sha256", "source_row_number", "pickup_at", "dropoff_at", "pickup_zone_id",
+        "dropoff_zone_id", "distance_milli_miles", "fare_cents", "reason_code", "detail").distinct().drop("_value")
 
 
 def stream_source_files(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
