@@ -122,3 +122,11 @@ def test_published_files_equal_their_rows_after_a_restart(spark, small_dir):
     again = jobs.new_store(spark, "test-publication-again")
     spark.read.parquet(store.path("log")).write.parquet(again.path("log"))
     assert Counter(streams.stream_publish_trip_files(spark, small_dir, again).select(*columns).collect()) == want
+
+
+def test_more_trips_are_compared_by_more_tasks(spark, small_dir, monkeypatch):
+    want = Counter(sources.trips_by_file(spark, small_dir).collect())
+    monkeypatch.setattr(sources, "TRIPS_PER_TASK", 50)
+    by_file = sources.trips_by_file(spark, small_dir)
+    assert Counter(by_file.collect()) == want
+    assert by_file.rdd.getNumPartitions() > 20
