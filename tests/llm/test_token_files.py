@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -50,6 +51,29 @@ def test_files_hold_what_the_library_encodes(spark, small_dir):
         start += len(want)
 
 
+def test_texts_are_split_as_the_library_splits_them():
+    before = Tokenizer.from_file(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json").pre_tokenizer
+    characters = [c for c in map(chr, range(0x3000)) if re.fullmatch(f"[{token_files.LATIN}]", c)]
+    assert len(characters) > 600
+    for c in characters:
+        text = f"a{c}b 1{c}2 .{c}. {c}{c} {c}a  {c}\n{c}"
+        assert token_files.latin_parts(text) == [text[a:b] for _, (a, b) in before.pre_tokenize_str(text)]
+
+
+def test_parts_are_merged_once(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_PARTS", 40)
+    encoder, merged = token_files.TextEncoder(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"), []
+    monkeypatch.setattr(encoder.known, "merged", lambda part: merged.append(part) or type(encoder.known).merged(
+        encoder.known, part))
+    letters = "abcdefghij"
+    rare = [x + y + z for x in letters for y in letters for z in letters]
+    for word in rare:
+        text = f"A word, {word}: word.\nA word"
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    # A frequent part stays known however many rare ones come between, whatever sign follows it.
+    assert merged.count(" word") == 1 and len(merged) < len(rare) + 10
+
+
 def test_empty_table_repeated_and_missing_ids(spark):
     path = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"
     schema = "doc_id long, text string"

@@ -20,67 +20,71 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripledger.llm.byte_bpe import SPLIT_PATTERN
 from tripledger.llm.storage import shared_folder, small_batches, written
 from tripledger.llm.wavelet import BLOCK_BYTES, WaveletMatrix
 
 END_ID = 0
 FILE_TOKENS = 4_000_000
-# Distinct words and parts of words whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 200_000
+# Distinct parts of texts whose ids a worker remembers before it starts anew, keeping those up to then aside.
+REMEMBERED_PARTS = 200_000
 REMEMBERED_LENGTH = 40
 
 _MAGIC = b"TOKWM001"
 _HEADER = struct.Struct("<8sQQQQQ")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
-_LATIN_WORD = re.compile(r"[!-~\n\u00c0-\u024f]+").fullmatch
-_PARTS = regex.compile(SPLIT_PATTERN).findall
+# Texts of these characters are split here as a byte-level tokenizer splits them: Latin letters, digits, signs
+# and white space. Further ones may be letters in one version of Unicode and unknown in another.
+_LETTERS, _DIGITS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+LATIN = "\t\n\r -~\u00a0-\u024f\u2010-\u2027\u2030-\u205e\u20ac"
+_latin = re.compile(f"[{LATIN}]*").fullmatch
+_word = re.compile(f" ?[{_LETTERS}]+").fullmatch
+latin_parts = re.compile(rf" ?[{_LETTERS}]+| ?[{_DIGITS}]+|'(?:[stmd]|re|ve|ll)| ?[^\s{_LETTERS}{_DIGITS}]+"
+                         r"|\s+(?!\S)|\s+").findall
 # Byte-level vocabularies write printable Latin-1 bytes as they are and the rest from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
 _MAPPED = "".join(chr(byte if byte in _PRINTABLE else 0x100 + _OTHERS.index(byte)) for byte in range(256))
 
 
-class WordIds(dict):
-    """Ids of words with a space before each, worked out when first asked for.
+class PartIds(dict):
+    """Ids of parts of texts, worked out when first asked for.
 
-    The parts of a word are remembered with their own first character, and a mark that no word holds.
+    A part is what the tokenizer merges at a time, or a word with the space before it.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.older: dict[str, bytes] = {}
 
     def merged(self, part: str) -> bytes:
         """The ids of text that the tokenizer would not split before merging."""
         letters = part.encode().decode("latin-1").translate(_MAPPED)
         return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
 
-    def _part(self, part: str) -> bytes:
-        ids = self.get(" " + part)
-        if ids is None:
-            ids = self[" " + part] = self.merged(part)
-        return ids
+    def _ids(self, part: str) -> bytes:
+        if _word(part):
+            return self.merged(part)
+        if not _latin(part):
+            return whole_ids(self.tokenizer, part)
+        parts = latin_parts(part)
+        return self.merged(part) if len(parts) == 1 else b"".join(map(self.__getitem__, parts))
 
-    def __missing__(self, word: str) -> bytes:
-        """Words of Latin letters and ASCII signs are split here and go straight to the merging step."""
-        text = " " + word
-        if len(word) > REMEMBERED_LENGTH or not _LATIN_WORD(word):
-            ids = whole_ids(self.tokenizer, text)
-        elif word.isalpha():
-            ids = self.merged(text)
-        else:
-            ids = b"".join(map(self._part, _PARTS(text)))
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
+    def __missing__(self, part: str) -> bytes:
+        ids = self.older.get(part)
+        if ids is None:
+            ids = self._ids(part)
+        if len(part) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_PARTS:
+                # Frequent parts are soon asked for again, and come back from here.
+                self.older = self.copy()
                 self.clear()
-            self[word] = ids
+            self[part] = ids
         return ids
 
 
@@ -89,7 +93,7 @@ def whole_ids(tokenizer: Tokenizer, text: str) -> bytes:
 
 
 class TextEncoder:
-    """Token ids as the tokenizers library gives them, remembered by word where that is exact."""
+    """Token ids as the tokenizers library gives them, remembered by part of a text where that is exact."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -97,22 +101,27 @@ class TextEncoder:
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
         before = parts.get("pre_tokenizer") or {}
-        # A byte-level split always begins anew at a space that follows something else.
-        self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
+        self.by_part = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                         and not before.get("add_prefix_space") and not parts.get("normalizer")
                         and not parts.get("truncation") and not parts.get("padding"))
-        self.known = WordIds(self.tokenizer)
-
-    def _plain(self, text: str) -> bool:
-        return (self.by_word and not _SPACE_AFTER_SPACE.search(text)
-                and not any(token in text for token in self.special))
+        self.known = PartIds(self.tokenizer)
+
+    def _parts(self, text: str) -> list[str]:
+        """The text in parts that are encoded one by one; none if it must be encoded whole."""
+        if not self.by_part or any(token in text for token in self.special):
+            return []
+        if _latin(text):
+            return latin_parts(text)
+        if _SPACE_AFTER_SPACE.search(text):
+            return []
+        # A byte-level split always begins anew at a space that follows something else.
+        first, *words = text.split(" ")
+        return [first, *[" " + word for word in words]]
 
     def encode(self, text: str) -> np.ndarray:
-        if not self._plain(text):
-            return np.frombuffer(whole_ids(self.tokenizer, text), dtype="<u4")
-        first, *words = text.split(" ")
-        ids = [whole_ids(self.tokenizer, first), *map(self.known.__getitem__, words)]
-        return np.frombuffer(b"".join(ids), dtype="<u4")
+        parts = self._parts(text)
+        ids = b"".join(map(self.known.__getitem__, parts)) if parts else whole_ids(self.tokenizer, text)
+        return np.frombuffer(ids, dtype="<u4")
 
 
 @lru_cache(maxsize=2)
